@@ -1,0 +1,22 @@
+"""Joins against small relations, broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A relation is broadcast only when it has at most this many rows.  Larger
+# relations take a shuffle join; adaptive execution still splits skewed keys.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def join_small(large: DataFrame, small: DataFrame, on, how: str = "inner",
+               max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join ``large`` with ``small``, broadcasting ``small`` when it is proven small.
+
+    The row count of ``small`` is measured first (one cheap job); above
+    ``max_rows`` the join is left to Spark's shuffle strategies.
+    """
+    if small.limit(max_rows + 1).count() <= max_rows:
+        small = F.broadcast(small)
+    return large.join(small, on, how)

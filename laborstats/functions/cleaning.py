@@ -20,12 +20,25 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Regular expressions (Java syntax) for the cleaning steps.
-WHITESPACE = r"[\s\x1c-\x1f]"
-EDGES = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
-ALIGNED_SEPARATOR = r"(?U)[\s\x1c-\x1f]{2,}|\t+"
+# The whitespace characters: Unicode White_Space plus the information
+# separators U+001C..U+001F, which is exactly what Python's str.isspace and
+# str.strip treat as whitespace.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+# The same set as a Java regular-expression character class.  Listing the
+# characters keeps matching to a table lookup instead of Unicode property
+# tests.
+WHITESPACE = (
+    r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
+    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+)
+EDGES = f"^{WHITESPACE}+|{WHITESPACE}+$"
+ALIGNED_SEPARATOR = f"{WHITESPACE}{{2,}}|\t+"
 TAB_SEPARATOR = "\t"
-INNER_RUNS = r"(?U)[\s\x1c-\x1f]+"
+INNER_RUNS = f"{WHITESPACE}+"
 WHOLLY_QUOTED = r'^"(?:[^"]|"")*"$'
 # Optionally signed integer, and a decimal of at most 14 integer and 4 fractional digits.
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
@@ -36,24 +49,28 @@ DIALECTS = ("aligned", "tab")
 
 def strip_edges(text: Column) -> Column:
     """Remove whitespace, tabs and no-break spaces included, from both ends."""
-    return F.regexp_replace(text, EDGES, "")
+    return F.btrim(text, F.lit(WHITESPACE_CHARS))
 
 
 def split_fields(line: Column, dialect: str) -> Column:
-    """Strip the line's ends, then split it into raw fields by the dialect."""
+    """Strip the line's ends, then split it into raw fields by the dialect.
+
+    For the aligned dialect every separator match is first replaced by one
+    tab.  No other tab can remain (a lone tab is itself a separator), so a
+    split on the single tab gives the same fields, and a one-character split
+    avoids compiling the separator pattern again for every line.
+    """
     if dialect not in DIALECTS:
         raise ValueError(f"unknown dialect {dialect!r}; expected one of {DIALECTS}")
-    pattern = ALIGNED_SEPARATOR if dialect == "aligned" else TAB_SEPARATOR
-    return F.split(strip_edges(line), pattern, -1)
+    stripped = strip_edges(line)
+    if dialect == "aligned":
+        stripped = F.regexp_replace(stripped, ALIGNED_SEPARATOR, TAB_SEPARATOR)
+    return F.split(stripped, TAB_SEPARATOR, -1)
 
 
 def tidy_field(raw: Column) -> Column:
-    """Trim a raw field and collapse its inner whitespace runs to one space.
-
-    Collapsing first turns every whitespace run into a single space, so
-    trimming plain spaces afterwards strips all whitespace from the ends.
-    """
-    return F.btrim(F.regexp_replace(raw, INNER_RUNS, " "), F.lit(" "))
+    """Trim a raw field and collapse its inner whitespace runs to one space."""
+    return F.regexp_replace(strip_edges(raw), INNER_RUNS, " ")
 
 
 def unquote_field(text: Column) -> Column:

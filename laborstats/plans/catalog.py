@@ -78,7 +78,7 @@ def approx_value_quantiles(obs: DataFrame, accuracy: int = QUANTILE_ACCURACY) ->
     )
 
 
-def sample_series(obs: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+def sample_series(obs: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """All rows of a reproducible random sample of series.
 
     Each series id is chosen independently with probability ``fraction``

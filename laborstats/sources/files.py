@@ -210,7 +210,7 @@ def read_text_files(spark: SparkSession, path: str, received_at: Column | None =
     dropped.
     """
     files = (
-        spark.read.option("wholetext", True).text(path)
+        spark.read.text(path, wholetext=True)
         .select(
             F.col("_metadata.file_name").alias("file_name"),
             (received_at if received_at is not None

@@ -198,15 +198,17 @@ def annual_average_check(obs: DataFrame) -> DataFrame:
     per_year = per_key.groupBy("series_id", "year").agg(
         F.max(F.when(F.col("period") == ANNUAL_PERIOD, F.col("value"))).alias("annual_value"),
         F.count(F.when(monthly, F.lit(1))).cast("int").alias("months"),
-        F.avg(F.when(monthly, F.col("value"))).alias("_mean"),
+        F.sum(F.when(monthly, F.col("value"))).alias("_sum"),
     )
     with_annual = per_year.where(F.col("annual_value").isNotNull())
-    mean = F.when(F.col("months") >= 12, F.col("_mean").cast("double"))
+    # The sum is exact; dividing once in double keeps the mean and the
+    # difference accurate to double precision.
+    full = F.col("months") >= 12
+    mean = F.col("_sum").cast("double") / F.col("months")
+    difference = (F.col("annual_value") * F.col("months") - F.col("_sum")).cast("double") / F.col("months")
     return with_annual.select(
         "series_id", "year", F.col("annual_value").cast("decimal(18,4)").alias("annual_value"),
-        "months", mean.alias("monthly_mean"),
-        F.when(F.col("months") >= 12,
-               (F.col("annual_value") - F.col("_mean")).cast("double")).alias("difference"),
+        "months", F.when(full, mean).alias("monthly_mean"), F.when(full, difference).alias("difference"),
     )
 
 
@@ -265,3 +267,110 @@ def period_and_footnote_summary_job(spark: SparkSession, data_dir: str) -> DataF
     return period_and_footnote_summary(
         tables.observations(spark, data_dir), parse_aligned_lines(tables.file_lines(spark, data_dir))
     )
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what the checks return, over tables
+# registered under their names; tests compare the checks with it.
+# --------------------------------------------------------------------------
+VALIDATE_OBSERVATIONS_SQL = """
+SELECT * FROM (
+  SELECT series_id, year, period, value,
+         CASE WHEN series_id IS NULL THEN 'null_series_id'
+              WHEN year IS NULL THEN 'null_year'
+              WHEN period IS NULL THEN 'null_period'
+              WHEN value IS NULL THEN 'null_value'
+              WHEN NOT regexp_full_match(period, 'M(0[1-9]|1[0-3])') THEN 'bad_period'
+              WHEN NOT (length(series_id) = 13 AND starts_with(series_id, 'CE')) THEN 'bad_series_id'
+         END AS reason
+  FROM ces_observations) WHERE reason IS NOT NULL
+"""
+
+DUPLICATE_OBSERVATIONS_SQL = """
+SELECT series_id, year, period, count(*) AS copies, count(DISTINCT value) AS distinct_values,
+       count(DISTINCT value) > 1 OR count(DISTINCT coalesce(footnote_codes, chr(0))) > 1 AS conflicting
+FROM ces_observations GROUP BY ALL HAVING count(*) >= 2
+"""
+
+DEDUPE_OBSERVATIONS_SQL = "SELECT DISTINCT * FROM ces_observations"
+
+COMPARE_GOVERNMENT_SOURCES_SQL = """
+WITH v1 AS (SELECT year, CAST(substr(period, 2) AS INTEGER) AS month, max(value) AS value_v1
+            FROM ces_observations WHERE series_id = 'CES9000000010' AND period <> 'M13' GROUP BY 1, 2),
+     v2 AS (SELECT year, CAST(substr(period, 2) AS INTEGER) AS month, max(value) AS value_v2
+            FROM gov_observations WHERE series_id = 'CES9000000010' AND period <> 'M13' GROUP BY 1, 2),
+     j AS (SELECT coalesce(v1.year, v2.year) AS year, coalesce(v1.month, v2.month) AS month, value_v1, value_v2
+           FROM v1 FULL OUTER JOIN v2 ON v1.year = v2.year AND v1.month = v2.month)
+SELECT year, month, strftime(make_date(2000, month, 1), '%B') || ' ' || CAST(year AS VARCHAR) AS date,
+       value_v1, value_v2, value_v2 - value_v1 AS difference,
+       CASE WHEN value_v1 IS NULL THEN 'only_v2' WHEN value_v2 IS NULL THEN 'only_v1' ELSE 'different' END AS status
+FROM j WHERE value_v1 IS NULL OR value_v2 IS NULL OR value_v1 <> value_v2
+"""
+
+GOVERNMENT_TABLE_CONSISTENCY_SQL = """
+WITH l AS (SELECT series_id, year, period, max(value) AS v FROM ces_observations
+           WHERE substr(series_id, 4, 2) = '90' GROUP BY ALL),
+     r AS (SELECT series_id, year, period, max(value) AS v FROM gov_observations GROUP BY ALL)
+SELECT coalesce(l.series_id, r.series_id), coalesce(l.year, r.year), coalesce(l.period, r.period),
+       l.v, r.v,
+       CASE WHEN l.v IS NULL THEN 'only_gov' WHEN r.v IS NULL THEN 'only_ces'
+            WHEN l.v = r.v THEN 'same' ELSE 'revised' END
+FROM l FULL OUTER JOIN r ON l.series_id = r.series_id AND l.year = r.year AND l.period = r.period
+"""
+
+ORPHAN_SECTOR_CODES_SQL = """
+SELECT substr(series_id, 4, 2) AS sector_code, count(*) AS row_count, count(DISTINCT series_id) AS series_count
+FROM ces_observations
+WHERE substr(series_id, 4, 2) NOT IN (SELECT supersector_code FROM supersectors)
+GROUP BY 1
+"""
+
+SECTOR_DIMENSION_CHECK_SQL = """
+SELECT supersector_code, count(*) AS dimension_rows, count(DISTINCT supersector_name) AS name_count,
+       supersector_code IN (SELECT substr(series_id, 4, 2) FROM ces_observations) AS has_series
+FROM supersectors GROUP BY 1
+"""
+
+SERIES_COVERAGE_SQL = """
+WITH m AS (SELECT series_id, year * 12 + CAST(substr(period, 2) AS INTEGER) AS idx
+           FROM ces_observations WHERE regexp_full_match(period, 'M(0[1-9]|1[0-2])')),
+     s AS (SELECT series_id, min(idx) AS f, max(idx) AS l, count(DISTINCT idx) AS present FROM m GROUP BY 1),
+     a AS (SELECT series_id, count(DISTINCT CASE WHEN period = 'M13' THEN year END) AS annual_rows,
+                  count(*) AS rows FROM ces_observations GROUP BY 1)
+SELECT a.series_id, (f - 1) // 12, (f - 1) % 12 + 1, (l - 1) // 12, (l - 1) % 12 + 1,
+       coalesce(present, 0), coalesce(l - f + 1 - present, 0), annual_rows, rows
+FROM a LEFT JOIN s USING (series_id)
+"""
+
+SERIES_GAPS_SQL = """
+WITH m AS (SELECT DISTINCT series_id, year * 12 + CAST(substr(period, 2) AS INTEGER) AS idx
+           FROM ces_observations WHERE regexp_full_match(period, 'M(0[1-9]|1[0-2])')),
+     p AS (SELECT series_id, idx, lag(idx) OVER (PARTITION BY series_id ORDER BY idx) AS prev FROM m)
+SELECT series_id, prev // 12, prev % 12 + 1, (idx - 2) // 12, (idx - 2) % 12 + 1, idx - prev - 1
+FROM p WHERE idx - prev > 1
+"""
+
+ANNUAL_AVERAGE_CHECK_SQL = """
+WITH k AS (SELECT series_id, year, period, max(value) AS value FROM ces_observations GROUP BY ALL),
+     y AS (SELECT series_id, year,
+                  max(CASE WHEN period = 'M13' THEN value END) AS annual_value,
+                  count(CASE WHEN regexp_full_match(period, 'M(0[1-9]|1[0-2])') THEN 1 END) AS months,
+                  avg(CASE WHEN regexp_full_match(period, 'M(0[1-9]|1[0-2])') THEN CAST(value AS DOUBLE) END) AS mean
+           FROM k GROUP BY ALL)
+SELECT series_id, year, annual_value, months,
+       CASE WHEN months >= 12 THEN mean END, CASE WHEN months >= 12 THEN CAST(annual_value AS DOUBLE) - mean END
+FROM y WHERE annual_value IS NOT NULL
+"""
+
+ORACLE_SQL = {
+    "validate_observations": VALIDATE_OBSERVATIONS_SQL,
+    "duplicate_observations": DUPLICATE_OBSERVATIONS_SQL,
+    "dedupe_observations": DEDUPE_OBSERVATIONS_SQL,
+    "compare_government_sources": COMPARE_GOVERNMENT_SOURCES_SQL,
+    "government_table_consistency": GOVERNMENT_TABLE_CONSISTENCY_SQL,
+    "orphan_sector_codes": ORPHAN_SECTOR_CODES_SQL,
+    "sector_dimension_check": SECTOR_DIMENSION_CHECK_SQL,
+    "series_coverage": SERIES_COVERAGE_SQL,
+    "series_gaps": SERIES_GAPS_SQL,
+    "annual_average_check": ANNUAL_AVERAGE_CHECK_SQL,
+}

@@ -108,3 +108,26 @@ def approx_value_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return sample_series(tables.observations(spark, data_dir))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the exact reports of this module.
+# --------------------------------------------------------------------------
+SERIES_CATALOG_SQL = """
+SELECT series_id, substr(series_id, 3, 1), substr(series_id, 4, 2), substr(series_id, 6, 6), right(series_id, 2),
+       min(year), max(year), count(*)
+FROM ces_observations GROUP BY 1
+"""
+
+OBSERVATION_COUNT_ROLLUP_SQL = """
+SELECT substr(series_id, 4, 2) AS s, right(series_id, 2) AS m, year,
+       CAST(CASE grouping(substr(series_id, 4, 2), right(series_id, 2), year)
+            WHEN 0 THEN 0 WHEN 1 THEN 1 WHEN 3 THEN 2 ELSE 3 END AS INTEGER),
+       count(*)
+FROM ces_observations GROUP BY ROLLUP (substr(series_id, 4, 2), right(series_id, 2), year)
+"""
+
+ORACLE_SQL = {
+    "series_catalog": SERIES_CATALOG_SQL,
+    "observation_count_rollup": OBSERVATION_COUNT_ROLLUP_SQL,
+}

@@ -13,7 +13,16 @@ from pyspark.sql import functions as F
 
 from laborstats.schemas import ALL_SERIES_TABLE, OBSERVATION_COLUMNS
 from laborstats.sources import tables
-from laborstats.sources.files import accepted_rows, parse_lines, rejected_lines
+from laborstats.sources.files import (
+    LINE_COLUMNS,
+    accepted_rows,
+    bind_headers,
+    binding_columns,
+    keep_where,
+    parse_bound,
+    parse_lines,
+    rejected_lines,
+)
 
 PARSED_COLUMNS = ["file_name", "line_no", *OBSERVATION_COLUMNS]
 
@@ -36,26 +45,28 @@ def reject_report(lines: DataFrame, dialect: str = "aligned") -> DataFrame:
 def dialect_disagreements(lines: DataFrame) -> DataFrame:
     """Data lines on which the two dialects give different outcomes.
 
-    Both parses keep one row per data line, so they align one to one on
-    ``(file_name, line_no)``; the join is an equi-join on that key.
+    Both dialects parse the same bound lines in one pass (one scan, no
+    join): the aligned outcome is packed into a struct, then the tab parse
+    runs on the same rows and the two outcomes are compared.
     """
-    def side(dialect: str, tag: str) -> DataFrame:
-        parsed = parse_lines(lines, ALL_SERIES_TABLE, dialect)
-        return parsed.select(
-            "file_name", "line_no",
-            *([F.col("line")] if tag == "a" else []),
-            F.col("reason").isNull().alias(f"{tag}_ok"),
-            F.struct(*OBSERVATION_COLUMNS).alias(f"{tag}_row"),
-        )
-
-    a, t = side("aligned", "a"), side("tab", "t")
-    both = a.join(t, ["file_name", "line_no"])
-    differs = (F.col("a_ok") != F.col("t_ok")) | (
-        F.col("a_ok") & F.col("t_ok") & ~F.col("a_row").eqNullSafe(F.col("t_row"))
+    spec = ALL_SERIES_TABLE
+    bound = bind_headers(lines, spec)
+    aligned = parse_bound(bound, spec, "aligned", keep=binding_columns(spec)).select(
+        *LINE_COLUMNS, *binding_columns(spec),
+        F.col("reason").isNull().alias("_a_ok"),
+        F.struct(*OBSERVATION_COLUMNS).alias("_a_row"),
     )
-    return both.where(differs).select(
+    both = parse_bound(aligned, spec, "tab", keep=["_a_ok", "_a_row"]).select(
+        "file_name", "line_no", "line", "_a_ok", "_a_row",
+        F.col("reason").isNull().alias("_t_ok"),
+        F.struct(*OBSERVATION_COLUMNS).alias("_t_row"),
+    )
+    differs = (F.col("_a_ok") != F.col("_t_ok")) | (
+        F.col("_a_ok") & F.col("_t_ok") & ~F.col("_a_row").eqNullSafe(F.col("_t_row"))
+    )
+    return keep_where(both, differs, ["file_name", "line_no", "line", "_a_ok", "_t_ok"]).select(
         "file_name", "line_no", "line",
-        F.col("a_ok").alias("aligned_accepted"), F.col("t_ok").alias("tab_accepted"),
+        F.col("_a_ok").alias("aligned_accepted"), F.col("_t_ok").alias("tab_accepted"),
     )
 
 

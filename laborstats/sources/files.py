@@ -105,31 +105,39 @@ def _typed(field: Column, data_type) -> tuple[Column, Column | None]:
     return field.try_cast(data_type), field.try_cast(data_type).isNotNull()
 
 
-def parse_lines(lines: DataFrame, spec: TableSpec = ALL_SERIES_TABLE,
-                dialect: str = "aligned") -> DataFrame:
-    """Parse the data lines of the files that feed ``spec``.
-
-    Returns one row per data line (headers and repeated headers excluded):
-    ``file_name, line_no, line, received_at``, the table's columns (NULL
-    where the line is rejected) and ``reason`` (NULL when accepted).
-    """
+def bind_headers(lines: DataFrame, spec: TableSpec = ALL_SERIES_TABLE) -> DataFrame:
+    """The data lines of the files feeding ``spec``, each with its file's
+    header width and the position of every table column in the header."""
     headers = spec_files(lines, spec)
     joined = join_small(spread(lines.select(*LINE_COLUMNS)), headers, "file_name")
     data = joined.where((F.col("line_no") != 1) & (F.col("line") != F.col("header_line")))
+    return data.select(*LINE_COLUMNS, *binding_columns(spec))
+
+
+def binding_columns(spec: TableSpec) -> list[str]:
+    return ["_width", *[f"_pos_{c}" for c in spec.columns]]
+
+
+def parse_bound(data: DataFrame, spec: TableSpec, dialect: str, keep: list[str] | None = None) -> DataFrame:
+    """Parse lines already bound to their header (see :func:`bind_headers`).
+
+    Adds the table's columns (NULL where rejected) and ``reason`` and keeps
+    the line columns plus ``keep``.
+    """
+    carry = [*LINE_COLUMNS, *(keep or [])]
     tokens = split_fields(F.col("line"), dialect)
-    positions = [f"_pos_{c}" for c in spec.columns]
-    data = data.select(*LINE_COLUMNS, "_width", *positions, tokens.alias("_tokens"))
+    data = data.select(*dict.fromkeys([*carry, *binding_columns(spec)]), tokens.alias("_tokens"))
 
     # Each step is its own projection so that no regular expression is
     # evaluated twice for the same field.
     data = data.select(
-        *LINE_COLUMNS,
+        *carry,
         (F.size("_tokens") > F.col("_width")).alias("_too_wide"),
         *[F.when(F.col(f"_pos_{c}") > 0, tidy_field(F.get(F.col("_tokens"), F.col(f"_pos_{c}") - 1)))
           .alias(f"_txt_{c}") for c in spec.columns],
     )
     data = data.select(
-        *LINE_COLUMNS, "_too_wide",
+        *carry, "_too_wide",
         *[unquote_field(F.col(f"_txt_{c}")).alias(f"_raw_{c}") for c in spec.columns],
     )
 
@@ -145,18 +153,29 @@ def parse_lines(lines: DataFrame, spec: TableSpec = ALL_SERIES_TABLE,
     for test, name in reversed(rules):
         reason = F.when(test, F.lit(name)) if reason is None else F.when(test, F.lit(name)).otherwise(reason)
     data = data.select(
-        *LINE_COLUMNS,
+        *carry,
         *[typed[f.name].alias(f"_val_{f.name}") for f in spec.schema.fields],
         reason.alias("reason"),
     )
     return data.select(
-        *LINE_COLUMNS,
+        *carry,
         *[F.when(F.col("reason").isNull(), F.col(f"_val_{f.name}")).cast(f.dataType).alias(f.name)
           for f in spec.schema.fields],
         "reason",
     )
 
 
+def parse_lines(lines: DataFrame, spec: TableSpec = ALL_SERIES_TABLE,
+                dialect: str = "aligned") -> DataFrame:
+    """Parse the data lines of the files that feed ``spec``.
+
+    Returns one row per data line (headers and repeated headers excluded):
+    ``file_name, line_no, line, received_at``, the table's columns (NULL
+    where the line is rejected) and ``reason`` (NULL when accepted).
+    """
+    return parse_bound(bind_headers(lines, spec), spec, dialect)
+
+
 def keep_where(df: DataFrame, condition: Column, columns: list[str]) -> DataFrame:
     """Rows of ``df`` meeting ``condition``, with ``columns``.
 

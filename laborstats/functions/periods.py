@@ -68,3 +68,8 @@ def month_index(year: Column | str, month: Column | str) -> Column:
 def year_month_number(year: Column | str, month: Column | str) -> Column:
     """``year * 100 + month``, e.g. 202604."""
     return (_col(year) * 100 + _col(month)).cast("int")
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))

@@ -52,22 +52,50 @@ def strip_edges(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITESPACE_CHARS))
 
 
+def spaces_for_whitespace(text: Column) -> Column:
+    """Every whitespace character other than the tab becomes a plain space.
+
+    A character-by-character mapping, much cheaper than a Unicode character
+    class in a regular expression.  Cleaning maps all of these to a space
+    anyway, so doing it first changes no field.
+    """
+    others = WHITESPACE_CHARS.replace("\t", "")
+    return F.translate(text, others, " " * len(others))
+
+
 def split_fields(line: Column, dialect: str) -> Column:
     """Strip the line's ends, then split it into raw fields by the dialect.
 
-    For the aligned dialect every separator match is first replaced by one
-    tab.  No other tab can remain (a lone tab is itself a separator), so a
-    split on the single tab gives the same fields, and a one-character split
-    avoids compiling the separator pattern again for every line.
+    Whitespace is first mapped to spaces (tabs kept), so both the stripping
+    and the separators only deal with spaces and tabs.  For the aligned
+    dialect every separator match is replaced by one tab; no other tab can
+    remain (a lone tab is itself a separator), so a split on the single tab
+    gives the same fields, and a one-character split avoids compiling the
+    separator pattern again for every line.  Fields keep plain spaces where
+    the line had other whitespace; :func:`tidy_field` maps those to spaces
+    in any case.
     """
     if dialect not in DIALECTS:
         raise ValueError(f"unknown dialect {dialect!r}; expected one of {DIALECTS}")
-    stripped = strip_edges(line)
+    stripped = F.btrim(spaces_for_whitespace(line), F.lit(" \t"))
     if dialect == "aligned":
-        stripped = F.regexp_replace(stripped, ALIGNED_SEPARATOR, TAB_SEPARATOR)
+        stripped = F.regexp_replace(stripped, "[ \t]{2,}|\t", TAB_SEPARATOR)
     return F.split(stripped, TAB_SEPARATOR, -1)
 
 
+def tidy_split_field(raw: Column, dialect: str) -> Column:
+    """:func:`tidy_field` for a field produced by :func:`split_fields`.
+
+    Such a field holds no tab and no whitespace but plain spaces.  In the
+    aligned dialect it cannot hold two spaces in a row either (that would
+    have been a separator), so trimming is all that is left to do.
+    """
+    text = F.btrim(raw, F.lit(" "))
+    if dialect == "aligned":
+        return text
+    return F.when(text.contains("  "), F.regexp_replace(text, " {2,}", " ")).otherwise(text)
+
+
 def tidy_field(raw: Column) -> Column:
     """Trim a raw field and collapse its inner whitespace runs to one space."""
     return F.regexp_replace(strip_edges(raw), INNER_RUNS, " ")

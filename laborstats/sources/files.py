@@ -26,7 +26,7 @@ from pyspark.sql.types import DecimalType, IntegerType, LongType, StringType
 
 from laborstats.functions.cleaning import (
     TAB_SEPARATOR,
-    tidy_field,
+    tidy_split_field,
     unquote_field,
     header_names,
     is_decimal_text,
@@ -133,7 +133,7 @@ def parse_bound(data: DataFrame, spec: TableSpec, dialect: str, keep: list[str]
     data = data.select(
         *carry,
         (F.size("_tokens") > F.col("_width")).alias("_too_wide"),
-        *[F.when(F.col(f"_pos_{c}") > 0, tidy_field(F.get(F.col("_tokens"), F.col(f"_pos_{c}") - 1)))
+        *[F.when(F.col(f"_pos_{c}") > 0, tidy_split_field(F.get(F.col("_tokens"), F.col(f"_pos_{c}") - 1), dialect))
           .alias(f"_txt_{c}") for c in spec.columns],
     )
     data = data.select(

@@ -111,7 +111,7 @@ def sample_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) for the exact reports of this module.
+# Check SQL (DuckDB dialect) for the exact reports of this module.
 # --------------------------------------------------------------------------
 SERIES_CATALOG_SQL = """
 SELECT series_id, substr(series_id, 3, 1), substr(series_id, 4, 2), substr(series_id, 6, 6), right(series_id, 2),

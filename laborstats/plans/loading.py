@@ -152,7 +152,7 @@ def government_subset(obs: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 # Jobs over a data folder
 # --------------------------------------------------------------------------
-SERIES_LOOKUP_TEST_ID = "CES9000000010"
+LOOKUP_SERIES_ID = "CES9000000010"
 
 
 def load_sectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +167,7 @@ def load_manifest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series_lookup(tables.observations(spark, data_dir), SERIES_LOOKUP_TEST_ID)
+    return series_lookup(tables.observations(spark, data_dir), LOOKUP_SERIES_ID)
 
 
 def cluster_by_series_job(spark: SparkSession, data_dir: str) -> DataFrame:

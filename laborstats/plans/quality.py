@@ -270,7 +270,7 @@ def period_and_footnote_summary_job(spark: SparkSession, data_dir: str) -> DataF
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) stating what the checks return, over tables
+# Check SQL (DuckDB dialect) stating what the checks return, over tables
 # registered under their names; tests compare the checks with it.
 # --------------------------------------------------------------------------
 VALIDATE_OBSERVATIONS_SQL = """

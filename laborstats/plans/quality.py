@@ -28,6 +28,36 @@ KEY = ["series_id", "year", "period"]
 
 def validate_observations(obs: DataFrame) -> DataFrame:
     """Rows breaking a declared rule, with the first broken rule as ``reason``."""
+    checked = obs.select("series_id", "year", "period", "value", _first_broken_rule().alias("reason"))
+    return checked.where(F.col("reason").isNotNull())
+
+
+class ConstraintViolation(ValueError):
+    """Raised when a table breaks its declared constraints."""
+
+
+def enforce_constraints(obs: DataFrame, on_violation: str = "fail") -> tuple[DataFrame, DataFrame]:
+    """Check ``obs`` against its declared rules before it is used or stored.
+
+    With ``on_violation='fail'`` any violating row raises
+    :class:`ConstraintViolation` (one cheap job that stops at the first
+    violation); with ``'quarantine'`` the valid rows and the violations (with
+    their reason) are returned for separate storage.
+    """
+    violations = validate_observations(obs)
+    if on_violation == "fail":
+        first = violations.limit(1).collect()
+        if first:
+            raise ConstraintViolation(f"table breaks its constraints, e.g. {first[0].asDict()}")
+        return obs, violations
+    if on_violation != "quarantine":
+        raise ValueError("on_violation must be 'fail' or 'quarantine'")
+    checked = obs.select("*", _first_broken_rule().alias("_reason"))
+    valid = checked.where(F.col("_reason").isNull()).drop("_reason")
+    return valid, violations
+
+
+def _first_broken_rule():
     rules = [
         (F.col("series_id").isNull(), "null_series_id"),
         (F.col("year").isNull(), "null_year"),
@@ -39,8 +69,7 @@ def validate_observations(obs: DataFrame) -> DataFrame:
     reason = F.lit(None).cast("string")
     for test, name in reversed(rules):
         reason = F.when(test, F.lit(name)).otherwise(reason)
-    checked = obs.select("series_id", "year", "period", "value", reason.alias("reason"))
-    return checked.where(F.col("reason").isNotNull())
+    return reason
 
 
 def duplicate_observations(obs: DataFrame) -> DataFrame:

@@ -22,7 +22,6 @@ from laborstats.schemas import (
     ALL_SERIES_TABLE,
     GOVERNMENT_TABLE,
     MANIFEST,
-    OBSERVATIONS,
     SECTOR_TABLE,
     TableSpec,
 )

@@ -60,14 +60,17 @@ def file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_by_series(df: DataFrame, partitions: int | None = None,
                       leading: tuple[str, ...] = ()) -> DataFrame:
-    """Range-partition rows by ``series_id`` and sort each partition by
-    ``series_id, year, period``, so a series lands in few files whose
-    min/max statistics let a lookup skip the others.
+    """Range-partition rows by ``series_id`` (then ``year``) and sort each
+    partition by ``series_id, year, period``, so a series lands in few files
+    whose min/max statistics let a lookup skip the others.
 
+    The year in the range key lets a series far larger than the others be
+    split over several files by year instead of filling one task.
     ``leading`` columns (a constant partition column of the write) are put
     first in the sort so the writer needs no sort of its own.
     """
-    ranged = df.repartitionByRange(partitions, "series_id") if partitions else df.repartitionByRange("series_id")
+    keys = ("series_id", "year")
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
     return ranged.sortWithinPartitions(*leading, "series_id", "year", "period")
 
 

@@ -27,7 +27,7 @@ from laborstats.schemas import (
 )
 from laborstats.session import new_work_dir
 from laborstats.sources import tables
-from laborstats.sources.files import parse_lines, spec_files
+from laborstats.sources.files import for_staging, parse_lines, spec_files
 from laborstats.sources.tables import Warehouse, cluster_by_series
 
 QUARANTINE = "quarantine"
@@ -63,7 +63,7 @@ def load_files(warehouse: Warehouse, lines: DataFrame, spec: TableSpec,
     load_id = load_id or f"{spec.name}-{uuid.uuid4().hex[:12]}"
     stage = f"{warehouse.root}/_stage/{load_id}"
     parsed = parse_lines(lines, spec, dialect)
-    parsed.write.mode("overwrite").parquet(stage)
+    for_staging(parsed).write.mode("overwrite").parquet(stage)
     staged = spark.read.parquet(stage)
 
     accepted = staged.where(F.col("reason").isNull()).select(*spec.columns)

@@ -176,6 +176,15 @@ def parse_lines(lines: DataFrame, spec: TableSpec = ALL_SERIES_TABLE,
     return parse_bound(bind_headers(lines, spec), spec, dialect)
 
 
+def for_staging(parsed: DataFrame) -> DataFrame:
+    """A parse result to write once and read twice (table rows, quarantine).
+
+    The raw line is kept only where the line was rejected, since only the
+    quarantine needs it; accepted lines are already in the typed columns.
+    """
+    return parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+
+
 def keep_where(df: DataFrame, condition: Column, columns: list[str]) -> DataFrame:
     """Rows of ``df`` meeting ``condition``, with ``columns``.
 

@@ -109,7 +109,9 @@ def unquote_field(text: Column) -> Column:
     field, or a field past the end of the line, is NULL.
     """
     unquoted = F.replace(F.regexp_extract(text, r'^"(.*)"$', 1), F.lit('""'), F.lit('"'))
-    return F.when(text.rlike(WHOLLY_QUOTED), unquoted).when(text != "", text)
+    # The cheap prefix test spares the pattern for the usual unquoted field.
+    quoted = text.startswith('"') & text.rlike(WHOLLY_QUOTED)
+    return F.when(quoted, unquoted).when(text != "", text)
 
 
 def clean_field(raw: Column) -> Column:

@@ -202,3 +202,13 @@ __all__ = [
     "load_sectors",
     "reset_tables",
 ]
+
+
+def quarantine_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the manifest load into fresh tables and return what it quarantined:
+    one row per rejected line with its target table, file, line number, raw
+    line and reason."""
+    warehouse = Warehouse(spark, new_work_dir(spark, "warehouse"))
+    reset_tables(warehouse)
+    load_manifest(warehouse, tables.file_lines(spark, data_dir))
+    return warehouse.read(QUARANTINE)

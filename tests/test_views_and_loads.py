@@ -116,3 +116,49 @@ def test_sector_load_empties_the_table_first(spark, small_dir):
     rows = loading.load_sectors_job(spark, small_dir).collect()
     assert rows and all(r.supersector_code and r.supersector_name is not None for r in rows)
     assert any(r.supersector_code == "05" for r in rows)
+
+
+def test_manifest_load_from_text_files(spark, tmp_path):
+    """Delivered text files read whole, numbered and loaded in manifest order."""
+    from laborstats.sources.files import read_text_files
+
+    # Invented deliveries.
+    (tmp_path / "ce.supersector.txt").write_text(
+        "supersector_code\tsupersector_name\n90\tGovernment\n10\tMining  and logging\n")
+    (tmp_path / "ce.data.90a.Government.Employment.txt").write_text(
+        "series_id        \tyear\tperiod\t       value\tfootnote_codes\n"
+        "CES9000000010    \t1964\tM01\t        3640\t\n"
+        "CES9000000010    \t1964\tM13\t        3650\t\n")
+    (tmp_path / "ce.data.0.AllCESSeries.txt").write_text(
+        "series_id        \tyear\tperiod\t       value\tfootnote_codes\n"
+        "CES9000000010    \t1964\tM02\t        3655\t\n"
+        "CES9000000010    \t1964\tM02\t        -\t")
+    lines = read_text_files(spark, str(tmp_path))
+    wh = Warehouse(spark, new_work_dir(spark, "text-load"))
+    loading.reset_tables(wh)
+    report = {(r.target_table, r.file_name): (r.data_lines, r.rows_loaded, r.rows_rejected)
+              for r in loading.load_manifest(wh, lines).collect()}
+    assert report == {
+        ("supersectors", "ce.supersector.txt"): (2, 1, 1),
+        ("gov_observations", "ce.data.90a.Government.Employment.txt"): (2, 2, 0),
+        ("ces_observations", "ce.data.90a.Government.Employment.txt"): (2, 2, 0),
+        ("ces_observations", "ce.data.0.AllCESSeries.txt"): (2, 1, 1),
+    }
+    views.publish_views(spark)
+    assert [tuple(r) for r in spark.table("women_in_goverment_v1").collect()] == [
+        ("January 1964", Decimal("3640.0000")), ("February 1964", Decimal("3655.0000"))]
+    assert [tuple(r) for r in spark.table("women_in_goverment_v2").collect()] == [
+        ("January 1964", Decimal("3640.0000"))]
+
+
+def test_quarantine_holds_every_rejected_line(spark, small_dir):
+    from laborstats.plans import parsing
+
+    got = loading.quarantine_report_job(spark, small_dir)
+    rejected = {(r.file_name, r.line_no): r.reason for r in parsing.reject_report_job(spark, small_dir).collect()}
+    rows = got.collect()
+    obs = {(r.file_name, r.line_no): r.reason for r in rows if r.target_table == "ces_observations"}
+    assert obs == rejected
+    gov = {(r.file_name, r.line_no) for r in rows if r.target_table == "gov_observations"}
+    assert gov == {k for k in rejected if k[0].startswith("ce.data.90a.")}
+    assert all(r.file_name == "ce.supersector.txt" for r in rows if r.target_table == "supersectors")

@@ -12,8 +12,12 @@ def spread(df: DataFrame) -> DataFrame:
     Large inputs already arrive in many splits and pass through unchanged,
     so this adds no shuffle at scale.
     """
-    spark = df.sparkSession
-    parallelism = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without the RDD interface (Spark Connect) keep the scan's split.
+        return df
+    if partitions < parallelism:
         return df.repartition(parallelism)
     return df

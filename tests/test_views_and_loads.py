@@ -162,3 +162,23 @@ def test_quarantine_holds_every_rejected_line(spark, small_dir):
     gov = {(r.file_name, r.line_no) for r in rows if r.target_table == "gov_observations"}
     assert gov == {k for k in rejected if k[0].startswith("ce.data.90a.")}
     assert all(r.file_name == "ce.supersector.txt" for r in rows if r.target_table == "supersectors")
+
+
+def test_failed_load_leaves_the_table_unchanged(spark, small_dir):
+    import datetime as dt
+
+    import pytest
+    from laborstats.schemas import ALL_SERIES_TABLE, FILE_LINES
+
+    wh = Warehouse(spark, new_work_dir(spark, "failed-load"))
+    wh.create("ces_observations", tables.TABLE_SCHEMAS["ces_observations"])
+    wh.append("ces_observations", tables.observations(spark, small_dir), load_id="initial")
+    before = wh.read("ces_observations").count()
+    at = dt.datetime(2026, 7, 3)
+    bad = spark.createDataFrame([
+        ("good.txt", 1, "series_id\tyear\tperiod\tvalue", at), ("good.txt", 2, "CES1000000001\t2026\tM06\t5", at),
+        ("bad.txt", 1, "series_id\tyear\tperiod\tvalue\tcolour", at), ("bad.txt", 2, "CES1000000001\t2026\tM06\t5\tred", at),
+    ], FILE_LINES)
+    with pytest.raises(Exception, match="unknown column"):
+        loading.load_files(wh, bad, ALL_SERIES_TABLE)
+    assert wh.read("ces_observations").count() == before

@@ -138,3 +138,25 @@ def test_reading_text_files_numbers_lines(spark, tmp_path):
         ("a.txt", 1, HEADER), ("a.txt", 2, "K1\t2001\tM01\t7\t"), ("a.txt", 3, ""),
         ("a.txt", 4, "K2\t2001\tM02\t8"), ("b.txt", 1, HEADER), ("b.txt", 2, "K3\t2001\tM01\t9"),
     ]
+
+
+@pytest.mark.parametrize("dialect", ["aligned", "tab"])
+def test_render_then_parse_returns_the_table(spark, small_dir, dialect):
+    """The table written out as a padded delivery parses back to the same rows."""
+    from pyspark.sql import functions as F
+
+    from helpers import assert_same_bag
+
+    obs = tables.observations(spark, small_dir)
+    numbered = obs.withColumn("line_no", F.monotonically_increasing_id() + 2)
+    body = numbered.select(
+        F.lit("render.txt").alias("file_name"), "line_no",
+        F.concat_ws("\t", F.rpad("series_id", 17, " "), F.col("year").cast("string"), "period",
+                    F.lpad(F.col("value").cast("string"), 12, " "),
+                    F.coalesce("footnote_codes", F.lit(""))).alias("line"),
+        F.lit(T0).cast("timestamp").alias("received_at"))
+    header = spark.createDataFrame([("render.txt", 1, HEADER, T0)], FILE_LINES)
+    parsed = parse_lines(header.unionByName(body), dialect=dialect)
+    assert rejected_lines(parsed).count() == 0
+    back = accepted_rows(parsed).drop("file_name", "line_no")
+    assert_same_bag(back, [tuple(r) for r in obs.collect()])

@@ -75,21 +75,28 @@ def _first_broken_rule():
 def duplicate_observations(obs: DataFrame) -> DataFrame:
     """Natural keys held by two or more rows, and whether the copies agree.
 
-    Footnotes differ when their min and max differ, or when some copies
-    carry one and others none; this needs no per-key collection.
+    Rows are counted per key and value first, then per key, so distinct
+    values need no per-key set.  Footnotes differ when their min and max
+    differ, or when some copies carry one and others none.
     """
-    grouped = obs.groupBy(*KEY).agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.count_distinct("value").alias("distinct_values"),
+    per_value = obs.groupBy(*KEY, "value").agg(
+        F.count(F.lit(1)).alias("_copies"),
         F.count("footnote_codes").alias("_with_note"),
         F.min("footnote_codes").alias("_min_note"),
         F.max("footnote_codes").alias("_max_note"),
     )
+    grouped = per_value.groupBy(*KEY).agg(
+        F.sum("_copies").alias("copies"),
+        F.count("value").alias("distinct_values"),
+        F.sum("_with_note").alias("_with_note"),
+        F.min("_min_note").alias("_min_note"),
+        F.max("_max_note").alias("_max_note"),
+    )
     notes_differ = (F.col("_min_note") != F.col("_max_note")) | (
         (F.col("_with_note") > 0) & (F.col("_with_note") < F.col("copies"))
     )
     return grouped.where(F.col("copies") >= 2).select(
-        *KEY, "copies", "distinct_values",
+        *KEY, F.col("copies").cast("long").alias("copies"), F.col("distinct_values").cast("long").alias("distinct_values"),
         ((F.col("distinct_values") > 1) | F.coalesce(notes_differ, F.lit(False))).alias("conflicting"),
     )
 
@@ -168,21 +175,28 @@ def sector_dimension_check(sectors: DataFrame, obs: DataFrame) -> DataFrame:
 
 
 def series_coverage(obs: DataFrame) -> DataFrame:
-    """Span and completeness of every series."""
+    """Span and completeness of every series.
+
+    Rows are first counted per ``(series_id, year, period)`` (combining
+    repeats map-side); each monthly key is then one present month and each
+    ``M13`` key one annual row, so the per-series step needs no distinct
+    counts.
+    """
+    per_key = obs.groupBy("series_id", "year", "period").agg(F.count(F.lit(1)).alias("_n"))
     idx = F.when(is_monthly_period("period"), F.col("year") * 12 + F.substring("period", 2, 2).cast("int"))
-    grouped = obs.select("series_id", "year", "period", idx.alias("_idx")).groupBy("series_id").agg(
-        F.min("_idx").alias("_first"),
-        F.max("_idx").alias("_last"),
-        F.count_distinct("_idx").alias("months_present"),
-        F.count_distinct(F.when(F.col("period") == ANNUAL_PERIOD, F.col("year"))).alias("annual_rows"),
-        F.count(F.lit(1)).alias("rows"),
+    grouped = per_key.groupBy("series_id").agg(
+        F.min(idx).alias("_first"),
+        F.max(idx).alias("_last"),
+        F.count(idx).alias("months_present"),
+        F.count(F.when(F.col("period") == ANNUAL_PERIOD, F.lit(1))).alias("annual_rows"),
+        F.sum("_n").alias("rows"),
     )
     span = F.coalesce(F.col("_last") - F.col("_first") + 1, F.lit(0))
     return grouped.select(
         "series_id",
-        ((F.col("_first") - 1) / 12).cast("int").alias("first_year"),
+        F.floor((F.col("_first") - 1) / 12).cast("int").alias("first_year"),
         ((F.col("_first") - 1) % 12 + 1).cast("int").alias("first_month"),
-        ((F.col("_last") - 1) / 12).cast("int").alias("last_year"),
+        F.floor((F.col("_last") - 1) / 12).cast("int").alias("last_year"),
         ((F.col("_last") - 1) % 12 + 1).cast("int").alias("last_month"),
         F.col("months_present").cast("long").alias("months_present"),
         (span - F.col("months_present")).cast("long").alias("months_missing"),

@@ -182,3 +182,18 @@ def test_failed_load_leaves_the_table_unchanged(spark, small_dir):
     with pytest.raises(Exception, match="unknown column"):
         loading.load_files(wh, bad, ALL_SERIES_TABLE)
     assert wh.read("ces_observations").count() == before
+
+
+def test_catalog_tables_see_outside_writes_after_refresh(spark, small_dir):
+    import uuid
+
+    location = new_work_dir(spark, "catalog") + "/table"
+    name = f"obs_{uuid.uuid4().hex[:8]}"
+    obs = tables.observations(spark, small_dir).where(F.col("series_id") == "CES9000000010")
+    obs.write.parquet(location)
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
+    views.publish(spark, f"{name}_v1", views.view_sql("women_in_goverment_v1", observations=name))
+    before = spark.table(f"{name}_v1").count()
+    obs.write.mode("append").parquet(location)
+    views.refresh_tables(spark, [name])
+    assert spark.table(f"{name}_v1").count() == 2 * before

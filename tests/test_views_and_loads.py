@@ -197,3 +197,18 @@ def test_catalog_tables_see_outside_writes_after_refresh(spark, small_dir):
     obs.write.mode("append").parquet(location)
     views.refresh_tables(spark, [name])
     assert spark.table(f"{name}_v1").count() == 2 * before
+
+
+def test_export_files_keep_view_order(spark, small_dir, tmp_path):
+    import glob
+
+    views.register_tables(spark, small_dir)
+    views.publish_views(spark)
+    written = views.export_json(spark, str(tmp_path))
+    for name, path in written.items():
+        lines = []
+        for part in sorted(glob.glob(f"{path}/part-*")):
+            with open(part) as fh:
+                lines.extend(line.rstrip("\n") for line in fh)
+        want = [r.json for r in views.view_json(spark, name).collect()]
+        assert lines == want

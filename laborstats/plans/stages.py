@@ -234,3 +234,24 @@ def ratio_arithmetic_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.observations(spark, data_dir)
+
+
+# --------------------------------------------------------------------------
+# Check SQL (DuckDB dialect) for the steps whose result SQL states directly.
+# --------------------------------------------------------------------------
+_LABEL = "strftime(make_date(2000, CAST(substr(period, 2) AS INTEGER), 1), '%B') || ' ' || CAST(year AS VARCHAR)"
+
+ORACLE_SQL = {
+    "filter_series": "SELECT * FROM ces_observations WHERE series_id = 'CES9000000010'",
+    "exclude_annual": "SELECT * FROM ces_observations WHERE period <> 'M13'",
+    "filter_measure": "SELECT * FROM ces_observations WHERE ends_with(series_id, '01')",
+    "sum_all_employees": f"""
+        SELECT substr(series_id, 4, 2), {_LABEL}, sum(value) FROM ces_observations
+        WHERE ends_with(series_id, '01') AND period <> 'M13' GROUP BY substr(series_id, 4, 2), year, CAST(substr(period, 2) AS INTEGER), 2""",
+    "sum_production_employees": f"""
+        SELECT substr(series_id, 4, 2), {_LABEL}, sum(value) FROM ces_observations
+        WHERE ends_with(series_id, '06') AND period <> 'M13' GROUP BY substr(series_id, 4, 2), year, CAST(substr(period, 2) AS INTEGER), 2""",
+    "sector_code": """
+        SELECT DISTINCT series_id, substr(series_id, 4, 2), right(series_id, 2) FROM ces_observations""",
+    "scan_table": "SELECT * FROM ces_observations",
+}

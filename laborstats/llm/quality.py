@@ -31,8 +31,6 @@ DROP_COST = 20.0
 #: Without bad labels to fit against, the threshold is this quantile of the trusted scores.
 TRUSTED_QUANTILE = 0.005
 
-_SYMBOLS = "#*$%&|<>"
-
 
 def text_statistics(docs: DataFrame) -> DataFrame:
     """``docs`` (with ``text``) and the struct column ``stats``, all counts BIGINT:
@@ -43,40 +41,43 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     twice or more in the text.  A NULL text counts as empty.
     """
     text = F.coalesce("text", F.lit(""))
+    lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     starts = F.when(F.size("_words") >= 3, F.sequence(F.lit(0), F.size("_words") - 3))
     hashes = F.transform(starts, lambda i: F.xxhash64(*(F.get("_words", i + k) for k in range(3))))
+    counts = F.struct(
+        F.size("_words").alias("n_words"),
+        F.length(F.concat_ws("", "_words")).alias("word_chars"),
+        F.regexp_count(text, F.lit(r"[#*$%&|<>]")).alias("n_symbols"),
+        (F.size("_lines") - F.size(F.array_distinct("_lines"))).alias("n_dup_lines"),
+    )
     # sorted by hash, equal windows stand side by side; only texts that repeat a window are sorted
-    ranked = F.when(F.size(F.array_distinct("_hashes")) < F.size("_hashes"), F.array_sort(
+    ranked = F.when(F.size(F.array_distinct("_hashes")) < F.size("_hashes"), F.sort_array(
         F.transform("_hashes", lambda h, i: F.struct(h.alias("h"), i.alias("i")))))
     repeated = F.filter("_ranked", lambda x, k: (
         x["h"].eqNullSafe(F.get("_ranked", k - 1)["h"]) | x["h"].eqNullSafe(F.get("_ranked", k + 1)["h"])))
     covered = F.array_distinct(F.flatten(F.transform(
         repeated, lambda x: F.array(x["i"], x["i"] + 1, x["i"] + 2))))
-    lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    stats = F.struct(
-        F.size("_words").cast("bigint").alias("n_words"),
-        F.length(F.concat_ws("", "_words")).cast("bigint").alias("word_chars"),
-        (F.length(text) - F.length(F.translate(text, _SYMBOLS, ""))).cast("bigint").alias("n_symbols"),
-        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("bigint").alias("n_dup_lines"),
-        F.coalesce(F.size(covered), F.lit(0)).cast("bigint").alias("n_repeat_words"),
-    )
     parts = once(docs, _words=words(F.col("text")), _lines=lines)
-    ranks = once(once(parts, _hashes=hashes), _ranked=ranked)
-    return once(ranks, stats=stats).drop("_words", "_lines", "_hashes", "_ranked")
+    counted = once(parts, _counts=counts, _hashes=hashes).drop("_words", "_lines")
+    ranks = once(counted, _ranked=ranked).drop("_hashes")
+    names = ("n_words", "word_chars", "n_symbols", "n_dup_lines")
+    return once(ranks, stats=F.struct(
+        *(F.col("_counts")[n].cast("bigint").alias(n) for n in names),
+        F.coalesce(F.size(covered), F.lit(0)).cast("bigint").alias("n_repeat_words"),
+    )).drop("_counts", "_ranked")
 
 
 def with_ngram_buckets(docs: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """``docs`` (with ``text``) and ``_buckets``: the hash buckets of the text's
-    tokens and token pairs, repeats included.
+    token pairs, repeats included; the last token makes a pair with nothing.
 
     Tokens are runs of letters and digits, and runs of other visible characters,
     so that marks glued to a word count on their own.
     """
     apart = F.regexp_replace(F.coalesce("text", F.lit("")), r"([^\p{L}\p{N}\s]+)", " $1 ")
-    tokens = once(docs, _tokens=F.transform(words(F.lower(apart)), lambda t: F.xxhash64(t)))
-    return once(tokens, _buckets=F.flatten(F.transform("_tokens", lambda h, i: F.array(
-        F.pmod(h, F.lit(buckets)).cast("int"),
-        F.pmod(F.xxhash64(h, F.get("_tokens", i + 1)), F.lit(buckets)).cast("int"))))).drop("_tokens")
+    tokens = once(docs, _tokens=F.transform(words(apart), lambda t: F.xxhash64(t)))
+    return once(tokens, _buckets=F.transform("_tokens", lambda h, i: F.pmod(
+        F.xxhash64(h, F.get("_tokens", i + 1)), F.lit(buckets)).cast("int"))).drop("_tokens")
 
 
 def fit_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> list[float]:

@@ -50,3 +50,9 @@ def once(df: DataFrame, **columns: Column) -> DataFrame:
     within a lambda even once for each array element.
     """
     return df.select("*", F.inline_outer(F.array(F.struct(*(c.alias(n) for n, c in columns.items())))))
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller made in the same run, wherever Spark keeps it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laborstats.llm.common import broadcast_if_small, checkpointed, read_table
+from laborstats.llm.common import read_table
 from laborstats.llm.fmindex import WordIndex
 from laborstats.llm.simhash import word_runs
 
@@ -207,10 +207,8 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     Ids should be unique: rows that share one are taken for the same place.
     Rows without an id keep their words.  A NULL text becomes empty.
     """
-    ranges = checkpointed(repeated_ranges(docs, window).groupBy("doc_id")
-                          .agg(F.collect_list(F.struct("start", "stop")).alias("_ranges"))
-                          .withColumnRenamed("doc_id", "_doc"))
-    small = broadcast_if_small(ranges, F.lit(24) + 16 * F.size("_ranges"))
+    ranges = (repeated_ranges(docs, window).groupBy(F.col("doc_id").alias("_doc"))
+              .agg(F.collect_list(F.struct("start", "stop")).alias("_ranges")))
 
     @F.arrow_udf("struct<text:binary,n_words:bigint,n_removed:bigint>")
     def keep(texts: pa.Array, ranges: pa.Array) -> pa.Array:
@@ -220,7 +218,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                                           ["text", "n_words", "n_removed"])
 
     kept = F.col("_kept")
-    return (docs.drop("n_words", "n_removed").join(small, F.col("doc_id") == small["_doc"], "left")
+    return (docs.drop("n_words", "n_removed").join(ranges, F.col("doc_id") == F.col("_doc"), "left")
             .withColumn("_kept", keep(F.col("text").cast("binary"), "_ranges"))
             .withColumns({"text": kept["text"].cast("string"), "n_words": kept["n_words"],
                           "n_removed": kept["n_removed"]})

@@ -9,11 +9,14 @@ from laborstats.llm.common import checkpointed
 
 
 def _star(links: DataFrame) -> DataFrame:
-    """Each neighbour ``b`` of ``a`` linked to the smallest node around ``a``, which is
-    found first, so that a node with many links is not gathered in one place."""
+    """Each neighbour ``b`` of ``a``, with the smallest node ``low`` around ``a``.
+
+    The smallest nodes are dealt out anew before the join: only then can Spark
+    split the links of a node that has very many.
+    """
     low = (links.groupBy("a").agg(F.min("b").alias("low"))
            .select(F.col("a").alias("_a"), F.least("a", "low").alias("low"))
-           .repartition("low"))
+           .repartition(F.xxhash64("_a")))
     return links.join(low, links["a"] == low["_a"]).select("a", "b", "low")
 
 

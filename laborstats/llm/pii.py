@@ -212,6 +212,8 @@ def train(texts: list[str]) -> SpanModel:
             inside = [(k, a, b) for k, a, b in known if first <= a and b <= last]
             if len(run) > 4 * MAX_WORDS or len(inside) > 1:
                 continue
+            if not inside and 8 <= len(_digits(text[first:last])) <= 12:
+                continue  # unknown: it may be a phone number in another form
             before = text[max(0, first - 24):first]
             for way in _other_ways(inside[0][0], text[inside[0][1]:inside[0][2]]) if inside else [""]:
                 kind, a, b = inside[0] if inside else ("", last, last)

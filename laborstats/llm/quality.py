@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -67,14 +67,15 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     )).drop("_counts", "_ranked")
 
 
-def with_ngram_buckets(docs: DataFrame, buckets: int = BUCKETS) -> DataFrame:
-    """``docs`` (with ``text``) and ``_buckets``: the hash buckets of the text's
-    token pairs, repeats included; the last token makes a pair with nothing.
+def with_ngram_buckets(docs: DataFrame, buckets: int = BUCKETS, text: Column | None = None) -> DataFrame:
+    """``docs`` and ``_buckets``: the hash buckets of the token pairs of
+    ``text`` (else the column of that name), repeats included; the last token
+    makes a pair with nothing.
 
     Tokens are runs of letters and digits, and runs of other visible characters,
     so that marks glued to a word count on their own.
     """
-    apart = F.regexp_replace(F.coalesce("text", F.lit("")), r"([^\p{L}\p{N}\s]+)", " $1 ")
+    apart = F.regexp_replace(F.coalesce(F.col("text") if text is None else text, F.lit("")), r"([^\p{L}\p{N}\s]+)", " $1 ")
     tokens = once(docs, _tokens=F.transform(words(apart), lambda t: F.xxhash64(t)))
     return once(tokens, _buckets=F.transform("_tokens", lambda h, i: F.pmod(
         F.xxhash64(h, F.get("_tokens", i + 1)), F.lit(buckets)).cast("int"))).drop("_tokens")
@@ -97,19 +98,21 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS)
     return [math.log(t / r) for t, r in zip(shares(trusted), shares(docs), strict=True)]
 
 
-def with_score(docs: DataFrame, ratios: list[float]) -> DataFrame:
-    """``docs`` (with ``text``) and ``score``: the mean of ``ratios`` over the
-    text's n-grams, NULL without any."""
+def with_score(docs: DataFrame, ratios: list[float], text: Column | None = None) -> DataFrame:
+    """``docs`` and ``score``: the mean of ``ratios`` over the n-grams of ``text`` (else
+    the column of that name), NULL without any."""
     model = F.split(F.lit(",".join(f"{r:.6g}" for r in ratios)), ",").cast("array<double>")
     total = F.aggregate("_buckets", F.lit(0.0), lambda s, b: s + F.get(model, b))
-    return once(with_ngram_buckets(docs, len(ratios)), score=F.try_divide(total, F.size("_buckets"))).drop("_buckets")
+    return once(with_ngram_buckets(docs, len(ratios), text), score=F.try_divide(total, F.size("_buckets"))).drop("_buckets")
 
 
 def fit_threshold(scored: DataFrame) -> float:
     """The score below which documents are dropped, from rows of ``score`` and ``good`` (0 or 1).
 
-    It lies halfway between the two scores where the share of bad rows below,
-    less :data:`DROP_COST` times the share of good rows below, is greatest.
+    It lies where the share of bad rows below, less :data:`DROP_COST` times the
+    share of good rows below, is greatest.  In the gap between two scores it
+    stays near the lower one: the good rows were counted as trusted, so other
+    good documents score a little lower than they do.
     """
     in_order = W.orderBy("score")
     everything = W.partitionBy()
@@ -121,7 +124,7 @@ def fit_threshold(scored: DataFrame) -> float:
             (F.try_divide(F.sum("bad").over(in_order), F.sum("bad").over(everything))
              - DROP_COST * F.try_divide(F.sum("good").over(in_order), F.sum("good").over(everything))).alias("gain"))
         .where("next IS NOT NULL AND gain > 0")
-        .agg(F.max_by((F.col("score") + F.col("next")) / 2, F.struct("gain", "score"))).first()[0]
+        .agg(F.max_by(F.col("score") + (F.col("next") - F.col("score")) / 4, F.struct("gain", "score"))).first()[0]
     )
     if cut is None:
         cut = scored.where("good = 1").agg(F.percentile("score", F.lit(TRUSTED_QUANTILE))).first()[0]
@@ -130,13 +133,15 @@ def fit_threshold(scored: DataFrame) -> float:
 
 def judge_quality(docs: DataFrame, labels: DataFrame, buckets: int = BUCKETS,
                   max_labelled: int = MAX_LABELLED) -> DataFrame:
-    """``docs`` with the struct ``stats`` and the columns ``score``, ``base_failed`` and ``kept``.
+    """``docs`` with the columns ``stats`` (a struct), ``base_failed``, ``score`` and ``kept``,
+    which replace any of these names.  Documents that fail the base rules are not scored.
 
     ``docs`` has ``doc_id`` and ``text``; ``labels`` has ``doc_id`` and ``quality``
     (1 good, 0 bad).  Rows without an id or a label do not take part in the
     fit.  A NULL or empty text fails the base rules.  Without labels the score
     keeps every document that passes the base rules.
     """
+    docs = docs.drop("stats", "base_failed", "score", "kept")
     sample = (labels.where("doc_id IS NOT NULL AND quality IN (0, 1)")
               .groupBy("doc_id").agg(F.min("quality").alias("good"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
@@ -146,9 +151,9 @@ def judge_quality(docs: DataFrame, labels: DataFrame, buckets: int = BUCKETS,
     stats = F.col("stats")
     failed = ((stats["n_words"] < MIN_WORDS)
               | (100 * stats["n_repeat_words"] > MAX_REPEATED_PERCENT * stats["n_words"]))
-    return (with_score(text_statistics(docs), ratios)
-            .withColumn("base_failed", failed)
-            .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("score") >= threshold, F.lit(False))))
+    judged = once(text_statistics(docs), base_failed=failed)
+    return (with_score(judged, ratios, F.when(~F.col("base_failed"), F.col("text")))
+            .withColumn("kept", F.coalesce(F.col("score") >= threshold, F.lit(False))))
 
 
 def quality_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ANNUAL_PERIOD = "M13"
-MONTHLY_PERIOD_PATTERN = r"^M(0[1-9]|1[0-2])$"
-REGULAR_PERIOD_PATTERN = r"^M(0[1-9]|1[0-3])$"
+MONTHLY_PERIODS = tuple(f"M{m:02}" for m in range(1, 13))
+REGULAR_PERIODS = (*MONTHLY_PERIODS, ANNUAL_PERIOD)
 
 
 def _col(c: Column | str) -> Column:
@@ -27,7 +27,7 @@ def month_of_period(period: Column | str = "period") -> Column:
     bad period can never silently join a group.
     """
     p = _col(period)
-    digits = F.substring(p, 2, 1 << 20)
+    digits = F.substr(p, F.lit(2))
     month = F.trim(digits).try_cast("int")
     return F.when(month.between(1, 12), month).otherwise(
         F.raise_error(F.concat(F.lit("period is not a month 1-12: "), F.coalesce(p, F.lit("NULL"))))
@@ -36,12 +36,12 @@ def month_of_period(period: Column | str = "period") -> Column:
 
 def is_monthly_period(period: Column | str = "period") -> Column:
     """True for exactly ``M01``..``M12``."""
-    return _col(period).rlike(MONTHLY_PERIOD_PATTERN)
+    return _col(period).isin(*MONTHLY_PERIODS)
 
 
 def is_regular_period(period: Column | str = "period") -> Column:
     """True for exactly ``M01``..``M13``."""
-    return _col(period).rlike(REGULAR_PERIOD_PATTERN)
+    return _col(period).isin(*REGULAR_PERIODS)
 
 
 def monthly_month(period: Column | str = "period") -> Column:

@@ -67,13 +67,14 @@ def load_files(warehouse: Warehouse, lines: DataFrame, spec: TableSpec,
     staged = spark.read.parquet(stage)
 
     accepted = staged.where(F.col("reason").isNull()).select(*spec.columns)
-    warehouse.append(spec.name, accepted, load_id=load_id,
-                     clustered="series_id" in spec.columns)
     ensure_quarantine(warehouse)
     rejects = staged.where(F.col("reason").isNotNull()).select(
         F.lit(spec.name).alias("target_table"), "file_name", "line_no", "line", "reason"
     )
     warehouse.append(QUARANTINE, rejects, load_id=load_id)
+    # the table comes last: a failure before leaves it as it was
+    warehouse.append(spec.name, accepted, load_id=load_id,
+                     clustered="series_id" in spec.columns)
 
     per_file = staged.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("data_lines"),

@@ -46,7 +46,7 @@ def seasonal_factors_from(months: DataFrame, value: str = "v") -> DataFrame:
     whole = Window.partitionBy("series_id")
     normal = raw.withColumn("_n", F.count("_raw").over(whole)).withColumn("_mean", F.avg("_raw").over(whole))
     return normal.where(F.col("_n") == 12).select(
-        "series_id", "month", (F.col("_raw") / F.col("_mean")).alias("factor")
+        "series_id", "month", F.try_divide("_raw", "_mean").alias("factor")
     )
 
 
@@ -62,12 +62,14 @@ def iterative_seasonal_adjustment(obs: DataFrame, iterations: int = 3) -> DataFr
     repeatedly re-estimate the trend from the adjusted series (a smoother
     trend, free of the seasonal swing), take the ratios of the raw values to
     it and re-estimate the factors.  Output per series and month: the raw
-    value, the final factor and ``adjusted = value / factor``.
+    value, the final factor and ``adjusted = value / factor``, NULL where the
+    factor is 0 (a month in which the series is always 0).
     """
     months = _series_months(obs, "U").select("series_id", "year", "month", "_idx", "v")
     factors = seasonal_factors_from(months)
     for _ in range(max(iterations - 1, 0)):
-        adjusted = months.join(factors, ["series_id", "month"]).withColumn("_sa", F.col("v") / F.col("factor"))
+        adjusted = months.join(factors, ["series_id", "month"]).withColumn(
+            "_sa", F.coalesce(F.try_divide("v", "factor"), "v"))
         trend = adjusted.withColumn("_trend", centred_moving_average(adjusted, "_sa"))
         ratios = trend.where(F.col("_trend").isNotNull() & (F.col("_trend") != 0)).select(
             "series_id", "month", (F.col("v") / F.col("_trend")).alias("_ratio"))
@@ -75,11 +77,11 @@ def iterative_seasonal_adjustment(obs: DataFrame, iterations: int = 3) -> DataFr
         whole = Window.partitionBy("series_id")
         factors = raw.withColumn("_n", F.count("_raw").over(whole)).withColumn(
             "_mean", F.avg("_raw").over(whole)).where(F.col("_n") == 12).select(
-            "series_id", "month", (F.col("_raw") / F.col("_mean")).alias("factor"))
+            "series_id", "month", F.try_divide("_raw", "_mean").alias("factor"))
     out = months.join(factors, ["series_id", "month"])
     return out.select(
         "series_id", "year", "month", F.col("v").alias("value"),
-        F.col("factor").alias("seasonal_factor"), (F.col("v") / F.col("factor")).alias("adjusted"),
+        F.col("factor").alias("seasonal_factor"), (F.try_divide("v", "factor")).alias("adjusted"),
     )
 
 
@@ -92,19 +94,22 @@ def forecast_next_months(obs: DataFrame, last_year: int = 2026, last_month: int
     growth over the previous ``lookback`` months; the coefficient is fitted
     by least squares across all series and months (two sums, one
     aggregation).  The forecast compounds that growth from the last value.
+    Growth is defined between positive values only; a series without it keeps its last value.
     """
     end = last_year * 12 + last_month
-    months = _series_months(obs, "S").where(F.col("_idx") <= end).where(F.col("v") > 0)
+    months = _series_months(obs, "S").where(F.col("_idx") <= end)
     w = Window.partitionBy("series_id").orderBy("_idx")
     growth = months.withColumn(
-        "_g", F.when(F.lag("_idx").over(w) == F.col("_idx") - 1, F.log(F.col("v") / F.lag("v").over(w))))
+        "_g", F.when(
+            (F.lag("_idx").over(w) == F.col("_idx") - 1) & (F.col("v") > 0) & (F.lag("v").over(w) > 0),
+            F.log(F.col("v")) - F.log(F.lag("v").over(w))))
     trailing = w.rowsBetween(-(lookback - 1), 0)
     feats = growth.withColumn("_x", F.avg("_g").over(trailing)).withColumn(
         "_nx", F.count("_g").over(trailing)).withColumn("_y", F.lead("_g").over(w)).withColumn(
         "_next_idx", F.lead("_idx").over(w))
     train = feats.where((F.col("_nx") == lookback) & (F.col("_next_idx") == F.col("_idx") + 1)
                         & F.col("_y").isNotNull())
-    beta_row = train.agg((F.sum(F.col("_x") * F.col("_y")) / F.sum(F.col("_x") * F.col("_x"))).alias("beta"))
+    beta_row = train.agg(F.try_divide(F.sum(F.col("_x") * F.col("_y")), F.sum(F.col("_x") * F.col("_x"))).alias("beta"))
     history = months.groupBy("series_id").agg(
         F.count(F.lit(1)).alias("_n"), F.max(F.when(F.col("_idx") == end, F.col("v"))).alias("_last"))
     last_growth = feats.where(F.col("_idx") == end).select(
@@ -124,32 +129,30 @@ def forecast_next_months(obs: DataFrame, last_year: int = 2026, last_month: int
     )
 
 
-def cluster_series_shapes(obs: DataFrame, k: int = 6, first_year: int = 2006, last_year: int = 2025,
-                          seed: int = 7, max_iter: int = 50) -> DataFrame:
+def cluster_series_shapes(obs: DataFrame, k: int = 6, parts: int = 20, seed: int = 7,
+                          max_iter: int = 50) -> DataFrame:
     """Cluster all-employee series by the shape of their indexed history.
 
-    Each series becomes a vector of yearly means over ``first_year`` ..
-    ``last_year``, indexed to its own mean (100 = average level), so only the
-    shape counts, not the size.  Series lacking any of those years are left
-    out.  Spark ML's k-means iterates until the centres settle.
+    Each series' own span, however long, is cut into ``parts`` stretches of
+    time.  Their mean values, indexed to the series' mean (100), make its
+    vector, so neither size nor length counts; a stretch without months
+    stands at 100, as does a series that is 0 throughout.  Spark ML's k-means
+    iterates until the centres settle.
     """
     from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import VectorAssembler
-
-    years = list(range(first_year, last_year + 1))
-    mv = monthly_values(obs.where(F.col("series_id").endswith(ALL_EMPLOYEES))).where(
-        F.col("year").between(first_year, last_year))
-    yearly = mv.groupBy("series_id", "year").agg(F.avg(F.col("value").cast("double")).alias("_y"))
-    wide = yearly.groupBy("series_id").pivot("year", years).agg(F.first("_y"))
-    cols = [str(y) for y in years]
-    complete = wide.dropna(subset=cols)
-    mean = sum(F.col(c) for c in cols) / len(cols)
-    indexed = complete.select("series_id", *[(F.lit(100.0) * F.col(c) / mean).alias(f"y{c}") for c in cols]) \
-        .where(mean != 0)
-    vectors = VectorAssembler(inputCols=[f"y{c}" for c in cols], outputCol="features").transform(indexed)
+    from pyspark.ml.functions import array_to_vector
+
+    months = monthly_values(obs.where(F.col("series_id").endswith(ALL_EMPLOYEES))).select(
+        "series_id", (F.col("year") * 12 + F.col("month")).alias("_idx"), F.col("value").cast("double").alias("v"))
+    spans = months.groupBy("series_id").agg(
+        F.min("_idx").alias("_first"), (F.max("_idx") - F.min("_idx") + 1).alias("_length"), F.avg("v").alias("_mean"))
+    part = F.floor((F.col("_idx") - F.col("_first")) * parts / F.col("_length")).cast("int")
+    means = (months.join(spans, "series_id").withColumn("_part", part)
+             .groupBy("series_id", "_mean").pivot("_part", list(range(parts))).agg(F.avg("v")))
+    indexed = [F.coalesce(F.try_divide(100 * F.col(str(p)), F.col("_mean")), F.lit(100.0)) for p in range(parts)]
+    vectors = means.select("series_id", array_to_vector(F.array(*indexed)).alias("features"))
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(vectors)
-    assigned = model.transform(vectors)
-    return assigned.select("series_id", F.col("cluster").cast("int").alias("cluster"))
+    return model.transform(vectors).select("series_id", F.col("cluster").cast("int").alias("cluster"))
 
 
 def seasonal_factors_job(spark: SparkSession, data_dir: str) -> DataFrame:

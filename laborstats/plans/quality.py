@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 
 from laborstats.functions.periods import (
     ANNUAL_PERIOD,
-    REGULAR_PERIOD_PATTERN,
+    REGULAR_PERIODS,
     is_monthly_period,
     month_label,
     month_of_period,
 )
 from laborstats.functions.series import WOMEN_IN_GOVERNMENT, measure_code, sector_code
-from laborstats.operators.joins import join_small
 from laborstats.plans.parsing import parse_aligned_lines
 from laborstats.sources import tables
 
@@ -63,7 +62,7 @@ def _first_broken_rule():
         (F.col("year").isNull(), "null_year"),
         (F.col("period").isNull(), "null_period"),
         (F.col("value").isNull(), "null_value"),
-        (~F.col("period").rlike(REGULAR_PERIOD_PATTERN), "bad_period"),
+        (~F.col("period").isin(*REGULAR_PERIODS), "bad_period"),
         (~((F.length("series_id") == 13) & F.col("series_id").startswith("CE")), "bad_series_id"),
     ]
     reason = F.lit(None).cast("string")
@@ -156,7 +155,7 @@ def orphan_sector_codes(obs: DataFrame, sectors: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("series_count"),
     )
     known = sectors.select(F.col("supersector_code").alias("sector_code")).distinct()
-    return join_small(per_code, known, "sector_code", "left_anti")
+    return per_code.join(known, "sector_code", "left_anti")
 
 
 def sector_dimension_check(sectors: DataFrame, obs: DataFrame) -> DataFrame:
@@ -167,7 +166,7 @@ def sector_dimension_check(sectors: DataFrame, obs: DataFrame) -> DataFrame:
     )
     used = obs.select(sector_code("series_id").alias("supersector_code")).distinct() \
         .withColumn("_used", F.lit(True))
-    joined = join_small(dim, used, "supersector_code", "left")
+    joined = dim.join(used, "supersector_code", "left")
     return joined.select(
         "supersector_code", "dimension_rows", "name_count",
         F.coalesce(F.col("_used"), F.lit(False)).alias("has_series"),
@@ -264,7 +263,7 @@ def period_and_footnote_summary(obs: DataFrame, parsed_rows: DataFrame) -> DataF
     counted = both.groupBy("source", "period", "footnote_codes", "measure").agg(
         F.count(F.lit(1)).alias("rows")
     )
-    return counted.withColumn("regular", F.coalesce(F.col("period").rlike(REGULAR_PERIOD_PATTERN), F.lit(False)))
+    return counted.withColumn("regular", F.coalesce(F.col("period").isin(*REGULAR_PERIODS), F.lit(False)))
 
 
 # --------------------------------------------------------------------------

@@ -10,7 +10,9 @@ tables with the same column expressions the loaders and reports use.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laborstats.functions.arithmetic import round_half_away_ratio
@@ -29,7 +31,6 @@ from laborstats.functions.series import (
     measure_code,
     sector_code,
 )
-from laborstats.operators.joins import join_small
 from laborstats.operators.monthly import sector_measure_sums, sector_totals
 from laborstats.schemas import ALL_SERIES_TABLE
 from laborstats.sources import tables
@@ -50,7 +51,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def data_lines(lines: DataFrame) -> DataFrame:
     """Every line of every file after its header, repeated headers excluded."""
     headers = file_headers(lines).select("file_name", "header_line")
-    joined = join_small(lines, headers, "file_name")
+    joined = lines.join(headers, "file_name")
     return joined.where((F.col("line_no") != 1) & (F.col("line") != F.col("header_line"))).select(
         "file_name", "line_no", "line")
 
@@ -126,10 +127,10 @@ def empty_to_null_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unquote_fields_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines holding a quoted field, with the fields after unquoting."""
-    out = _bound_fields(spark, data_dir, lambda c: unquote_field(tidy_field(c)))
-    raw = _bound_fields(spark, data_dir, tidy_field).select(
-        "file_name", "line_no", F.concat_ws("", *COLUMNS).contains('"').alias("_quoted"))
-    return out.join(raw, ["file_name", "line_no"]).where("_quoted").drop("_quoted")
+    bound = _bound_fields(spark, data_dir, tidy_field)
+    changed = [~unquote_field(F.col(c)).eqNullSafe(F.nullif(F.col(c), F.lit(""))) for c in COLUMNS]
+    return bound.where(reduce(Column.__or__, changed)).select(
+        "file_name", "line_no", *[unquote_field(F.col(c)).alias(c) for c in COLUMNS])
 
 
 def cast_to_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,7 +185,7 @@ def lookup_sector_job(spark: SparkSession, data_dir: str) -> DataFrame:
     codes = tables.observations(spark, data_dir).select(sector_code("series_id").alias("category")).distinct()
     names = tables.sectors(spark, data_dir).select(
         F.col("supersector_code").alias("category"), F.col("supersector_name").alias("sectorName"))
-    return join_small(codes, names, "category", "left")
+    return codes.join(names, "category", "left")
 
 
 def sum_all_employees_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,7 +214,7 @@ def month_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
     obs = tables.observations(spark, data_dir).where(F.col("period") != ANNUAL_PERIOD)
     keys = obs.select("year", "period").distinct()
     month = month_of_period("period")
-    return keys.select("year", "period", F.substring("period", 2, 1 << 20).alias("digits"),
+    return keys.select("year", "period", F.substr("period", F.lit(2)).alias("digits"),
                        month.alias("month"), month_name(month).alias("month_name"),
                        month_label("year", month).alias("date"))
 

@@ -59,13 +59,14 @@ SECTOR_COLUMNS = [f.name for f in SECTORS.fields]
 class TableSpec:
     """A loadable table: its name, schema and which delivered files feed it.
 
-    ``file_prefix`` selects the files by name prefix; an empty prefix with
-    ``observation_files=True`` takes every observation file.
+    ``file_name`` selects one file by its whole name, ``file_prefix`` files by how
+    their names begin; without either, ``observation_files=True`` takes every observation file.
     """
 
     name: str
     schema: StructType
     file_prefix: str = ""
+    file_name: str = ""
     observation_files: bool = True
     required: tuple[str, ...] = field(default=())
 
@@ -80,7 +81,7 @@ class TableSpec:
         return [f.name for f in self.schema.fields if not f.nullable]
 
 
-SECTOR_TABLE = TableSpec("supersectors", SECTORS, file_prefix="ce.supersector.txt", observation_files=False)
+SECTOR_TABLE = TableSpec("supersectors", SECTORS, file_name="ce.supersector.txt", observation_files=False)
 GOVERNMENT_TABLE = TableSpec("gov_observations", OBSERVATIONS, file_prefix="ce.data.90a.")
 ALL_SERIES_TABLE = TableSpec("ces_observations", OBSERVATIONS)
 

@@ -9,7 +9,6 @@ its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -67,11 +66,6 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh, uniquely named folder under the shared checkpoint folder."""
+    """The name of a fresh folder under the shared checkpoint folder; Spark makes it when it writes."""
     root = checkpoint_root(spark).rstrip("/")
-    path = f"{root}/laborstats/{purpose}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif path.startswith("/"):
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{root}/laborstats/{purpose}-{uuid.uuid4().hex[:12]}"

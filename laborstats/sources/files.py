@@ -34,7 +34,6 @@ from laborstats.functions.cleaning import (
     split_fields,
     strip_edges,
 )
-from laborstats.operators.joins import join_small
 from laborstats.operators.spread import spread
 from laborstats.schemas import ALL_SERIES_TABLE, FILE_LINES, SECTOR_TABLE, TableSpec
 
@@ -69,6 +68,8 @@ def spec_files(lines: DataFrame, spec: TableSpec) -> DataFrame:
         headers = headers.where(is_observation_header(F.col("header_line")))
     if spec.file_prefix:
         headers = headers.where(F.col("file_name").startswith(spec.file_prefix))
+    if spec.file_name:
+        headers = headers.where(F.col("file_name") == spec.file_name)
     allowed = F.array(*[F.lit(c) for c in spec.columns])
     unknown = F.filter("names", lambda n: ~F.array_contains(allowed, n))
     check = F.when(
@@ -109,7 +110,7 @@ def bind_headers(lines: DataFrame, spec: TableSpec = ALL_SERIES_TABLE) -> DataFr
     """The data lines of the files feeding ``spec``, each with its file's
     header width and the position of every table column in the header."""
     headers = spec_files(lines, spec)
-    joined = join_small(spread(lines.select(*LINE_COLUMNS)), headers, "file_name")
+    joined = spread(lines.select(*LINE_COLUMNS)).join(headers, "file_name")
     data = joined.where((F.col("line_no") != 1) & (F.col("line") != F.col("header_line")))
     return data.select(*LINE_COLUMNS, *binding_columns(spec))
 

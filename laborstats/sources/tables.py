@@ -130,12 +130,11 @@ class Warehouse:
         """Append ``rows`` as one load; re-running the same ``load_id`` replaces it."""
         schema = self._schemas[name]
         load_id = load_id or f"batch-{uuid.uuid4().hex[:12]}"
-        out = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields],
-                          F.lit(load_id).alias("load"))
+        out = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         if clustered:
-            out = cluster_by_series(out, leading=("load",))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("load").parquet(self._locations[name]))
+            out = cluster_by_series(out)
+        # written as one folder, so that a load without rows also replaces an earlier run
+        out.write.mode("overwrite").parquet(f"{self._locations[name]}/load={load_id}")
         return load_id
 
     def write_partitioned(self, name: str, rows: DataFrame, column: str) -> None:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from laborstats.functions.arithmetic import round_half_away_ratio
 from laborstats.functions.cleaning import (
+    WHOLLY_QUOTED,
     header_names,
     split_fields,
     strip_edges,
@@ -128,8 +129,8 @@ def empty_to_null_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def unquote_fields_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines holding a quoted field, with the fields after unquoting."""
     bound = _bound_fields(spark, data_dir, tidy_field)
-    changed = [~unquote_field(F.col(c)).eqNullSafe(F.nullif(F.col(c), F.lit(""))) for c in COLUMNS]
-    return bound.where(reduce(Column.__or__, changed)).select(
+    quoted = [F.coalesce(F.col(c).rlike(WHOLLY_QUOTED), F.lit(False)) for c in COLUMNS]
+    return bound.where(reduce(Column.__or__, quoted)).select(
         "file_name", "line_no", *[unquote_field(F.col(c)).alias(c) for c in COLUMNS])
 
 

@@ -20,8 +20,9 @@ accepted line and names the first broken rule otherwise:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DecimalType, IntegerType, LongType, StringType
 
 from laborstats.functions.cleaning import (
@@ -36,20 +37,17 @@ from laborstats.functions.cleaning import (
 )
 from laborstats.operators.spread import spread
 from laborstats.schemas import ALL_SERIES_TABLE, FILE_LINES, SECTOR_TABLE, TableSpec
+from laborstats.session import checkpointed
 
 LINE_COLUMNS = ["file_name", "line_no", "line", "received_at"]
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file: its header line and the names it declares."""
-    return (
-        lines.where(F.col("line_no") == 1)
-        .select(
-            "file_name",
-            F.col("line").alias("header_line"),
-            header_names(F.col("line")).alias("names"),
-        )
-    )
+    # The header depends on the line number, so that no check of its names is ever made on other lines.
+    header = F.when(F.col("line_no") == 1, F.col("line"))
+    return lines.where(F.col("line_no") == 1).select(
+        "file_name", header.alias("header_line"), header_names(header).alias("names"))
 
 
 def is_observation_header(header_line: Column) -> Column:
@@ -229,34 +227,41 @@ def observation_file_names(lines: DataFrame) -> DataFrame:
     )
 
 
+def text_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """The lines of text files, each with its file and the split it was read in."""
+    found = F.col("_metadata")  # its names are encoded as in a URL
+    return reader.option("lineSep", "\n").text(path).select(
+        F.regexp_replace("value", r"\r$", "").alias("line"), found["file_path"].alias("path"),
+        F.url_decode(F.replace(found["file_name"], F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        found["file_block_start"].alias("split"), found["file_modification_time"].alias("received_at"))
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """A line table from :func:`text_lines`, each file's lines numbered from 1.
+
+    A file is read in splits, by many tasks.  A line's number is its place in
+    its split plus the lines in the splits before, so only one row a split is
+    sorted.  The lines are written down first: another read could split the
+    files in another way.
+    """
+    held = checkpointed(lines.withColumn("at", F.monotonically_increasing_id()))
+    before = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = held.groupBy("path", "split").agg(F.min("at").alias("first"), F.count("*").alias("lines"))
+    offsets = splits.select("path", "split", (
+        F.coalesce(F.sum("lines").over(before), F.lit(0)) + 1 - F.col("first")).alias("offset"))
+    return held.join(offsets, ["path", "split"]).select(
+        "file_name", (F.col("at") + F.col("offset")).alias("line_no"), "line", "received_at")
+
+
 def read_text_files(spark: SparkSession, path: str, received_at: Column | None = None) -> DataFrame:
-    """Read delivered text files into a line table.
+    """Read delivered text files, however large, into a line table.
 
-    Each file is read whole (text files cannot be split and keep their line
-    numbers), split on line ends and numbered from 1.  ``received_at``
-    defaults to the file's modification time.  A final line end does not
-    start an extra empty line; a carriage return before a line end is
-    dropped.
+    ``received_at`` defaults to the file's modification time.  A final line
+    end does not start an extra empty line; a carriage return before a line
+    end is dropped.
     """
-    files = (
-        spark.read.text(path, wholetext=True)
-        .select(
-            F.col("_metadata.file_name").alias("file_name"),
-            (received_at if received_at is not None
-             else F.col("_metadata.file_modification_time")).alias("received_at"),
-            F.regexp_replace("value", r"\r?\n$", "").alias("_text"),
-        )
-    )
-    exploded = files.select(
-        "file_name", "received_at",
-        F.posexplode(F.split("_text", r"\r?\n", -1)).alias("_pos", "line"),
-    )
-    return exploded.select(
-        "file_name",
-        (F.col("_pos") + 1).cast("long").alias("line_no"),
-        "line",
-        F.col("received_at").cast("timestamp").alias("received_at"),
-    )
+    lines = number_lines(text_lines(spark.read, path))
+    return lines if received_at is None else lines.withColumn("received_at", received_at.cast("timestamp"))
 
 
 def empty_line_table(spark: SparkSession) -> DataFrame:

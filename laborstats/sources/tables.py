@@ -8,11 +8,13 @@ batch load or one stream micro-batch).  Appends therefore never touch
 existing files, a re-run of the same load replaces only its own partition,
 and a failed load leaves the table unchanged.  Rewrites (clustering,
 deduplication, merges) write a new version folder and then repoint the
-table to it, so readers see either the old or the new version.
+table to it, so readers see either the old or the new version.  A table's
+versions are recorded beside its data, so later processes find it.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +30,9 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "file_lines": FILE_LINES,
 }
 
+#: The record of a table's versions.
+VERSIONS = "version int, folder string, schema string"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -58,20 +63,17 @@ def file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "file_lines")
 
 
-def cluster_by_series(df: DataFrame, partitions: int | None = None,
-                      leading: tuple[str, ...] = ()) -> DataFrame:
+def cluster_by_series(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """Range-partition rows by ``series_id`` (then ``year``) and sort each
     partition by ``series_id, year, period``, so a series lands in few files
     whose min/max statistics let a lookup skip the others.
 
     The year in the range key lets a series far larger than the others be
     split over several files by year instead of filling one task.
-    ``leading`` columns (a constant partition column of the write) are put
-    first in the sort so the writer needs no sort of its own.
     """
     keys = ("series_id", "year")
     ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
-    return ranged.sortWithinPartitions(*leading, "series_id", "year", "period")
+    return ranged.sortWithinPartitions("series_id", "year", "period")
 
 
 class Warehouse:
@@ -79,7 +81,8 @@ class Warehouse:
 
     Each table name is also a temporary view whose SQL re-reads the table's
     current folder at every query, so views built on it always see the
-    latest committed loads.
+    latest committed loads.  Tables that earlier processes made under the same
+    root are found when the warehouse is opened.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -87,7 +90,11 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._locations: dict[str, str] = {}
         self._schemas: dict[str, StructType] = {}
-        self._partitions: dict[str, str] = {}
+        self._versions: dict[str, int] = {}
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/*/versions")
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        for found in files.globStatus(path) or ():
+            self._find(found.getPath().getParent().getName())
 
     # -- layout ---------------------------------------------------------------
     def location(self, name: str) -> str:
@@ -96,10 +103,16 @@ class Warehouse:
     def has(self, name: str) -> bool:
         return name in self._locations
 
-    def _new_location(self, name: str) -> str:
-        return f"{self.root}/{name}/v-{uuid.uuid4().hex[:12]}"
+    def _find(self, name: str) -> None:
+        """Use the newest recorded version of a table."""
+        versions = self.spark.read.schema(VERSIONS).parquet(f"{self.root}/{name}/versions")
+        newest = versions.orderBy(F.desc("version")).first()
+        if newest:  # none, if the process that made the table stopped before its first commit
+            self._versions[name] = newest["version"]
+            self._use(name, newest["folder"], StructType.fromJson(json.loads(newest["schema"])))
 
-    def _point(self, name: str, location: str, schema: StructType) -> None:
+    def _use(self, name: str, folder: str, schema: StructType) -> None:
+        location = f"{self.root}/{name}/{folder}"
         self._locations[name] = location
         self._schemas[name] = schema
         cols = ", ".join(f"`{f.name}`" for f in schema.fields)
@@ -107,56 +120,49 @@ class Warehouse:
             f"CREATE OR REPLACE TEMP VIEW `{name}` AS SELECT {cols} FROM parquet.`{location}`"
         )
 
+    def _commit(self, name: str, folder: str, schema: StructType) -> None:
+        """Record ``folder`` as the table's newest version, and use it."""
+        version = self._versions.get(name, 0) + 1
+        record = self.spark.createDataFrame([(version, folder, schema.json())], VERSIONS)
+        record.coalesce(1).write.mode("append").parquet(f"{self.root}/{name}/versions")
+        self._versions[name] = version
+        self._use(name, folder, schema)
+
     # -- table life cycle -----------------------------------------------------
-    def create(self, name: str, schema: StructType, partition_by: str = "load") -> None:
-        """Create (or reset to empty) table ``name``: drop and recreate it typed.
-
-        An empty Parquet file carrying the schema is written under an
-        ``empty`` partition so the table can be read before any load.
-        """
-        location = self._new_location(name)
-        self._write_empty(location, schema, partition_by)
-        self._partitions[name] = partition_by
-        self._point(name, location, schema)
-
-    def _write_empty(self, location: str, schema: StructType, partition_by: str) -> None:
-        sentinel = "0" if partition_by != "load" else "empty"
-        fields = [f for f in schema.fields if f.name != partition_by]
-        empty = self.spark.createDataFrame([], StructType(fields))
-        empty.coalesce(1).write.mode("overwrite").parquet(f"{location}/{partition_by}={sentinel}")
+    def create(self, name: str, schema: StructType) -> None:
+        """Create (or reset to empty) table ``name``: drop and recreate it typed."""
+        folder = f"v-{uuid.uuid4().hex[:12]}"
+        self._write_empty(f"{self.root}/{name}/{folder}", schema)
+        self._commit(name, folder, schema)
+
+    def _write_empty(self, location: str, schema: StructType) -> None:
+        """An empty file that carries the schema, so the table can be read before any load."""
+        empty = self.spark.createDataFrame([], schema)
+        empty.coalesce(1).write.mode("overwrite").parquet(f"{location}/load=empty")
 
     def append(self, name: str, rows: DataFrame, load_id: str | None = None,
                clustered: bool = False) -> str:
         """Append ``rows`` as one load; re-running the same ``load_id`` replaces it."""
-        schema = self._schemas[name]
+        location = self.location(name)
         load_id = load_id or f"batch-{uuid.uuid4().hex[:12]}"
-        out = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        out = rows.select(*[F.col(f.name).cast(f.dataType) for f in self._schemas[name].fields])
         if clustered:
             out = cluster_by_series(out)
         # written as one folder, so that a load without rows also replaces an earlier run
-        out.write.mode("overwrite").parquet(f"{self._locations[name]}/load={load_id}")
+        out.write.mode("overwrite").parquet(f"{location}/load={load_id}")
         return load_id
 
-    def write_partitioned(self, name: str, rows: DataFrame, column: str) -> None:
-        """Overwrite the partitions of ``column`` present in ``rows``, keeping the others."""
-        schema = self._schemas[name]
-        out = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        (out.repartition(column).sortWithinPartitions(column)
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy(column).parquet(self._locations[name]))
-
     def replace(self, name: str, rows: DataFrame, clustered: bool = False) -> None:
         """Write ``rows`` as a new version of the table and switch to it."""
-        schema = self._schemas.get(name) or rows.schema
-        location = self._new_location(name)
-        out = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields],
-                          F.lit("rewrite").alias("load"))
+        schema = self._schemas[name] if self.has(name) else rows.schema
+        folder = f"v-{uuid.uuid4().hex[:12]}"
+        location = f"{self.root}/{name}/{folder}"
+        out = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         if clustered:
-            out = cluster_by_series(out, leading=("load",))
-        self._write_empty(location, schema, "load")
-        out.write.mode("append").partitionBy("load").parquet(location)
-        self._partitions[name] = "load"
-        self._point(name, location, schema)
+            out = cluster_by_series(out)
+        self._write_empty(location, schema)
+        out.write.mode("overwrite").parquet(f"{location}/load=rewrite")
+        self._commit(name, folder, schema)
 
     def read(self, name: str) -> DataFrame:
         return self.spark.table(name)

@@ -1,6 +1,6 @@
 """Quality rules: text statistics and a likelihood ratio of hashed n-grams.
 
-Two multinomials over hashed token n-grams are counted, one over trusted
+Two multinomials over hashed tokens and token pairs are counted, one over trusted
 documents and one over the whole corpus.  A document's score is the mean log
 ratio of the two over its n-grams, so its length does not matter, and every
 document is judged against one threshold that the labelled rows fix.
@@ -67,18 +67,21 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     )).drop("_counts", "_ranked")
 
 
-def with_ngram_buckets(docs: DataFrame, buckets: int = BUCKETS, text: Column | None = None) -> DataFrame:
-    """``docs`` and ``_buckets``: the hash buckets of the token pairs of
-    ``text`` (else the column of that name), repeats included; the last token
-    makes a pair with nothing.
+def tokens(text: Column) -> Column:
+    """The lower-cased tokens of a text, in order: runs of letters and digits, and runs of
+    other visible characters, so that marks glued to a word count on their own."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+"), F.lit(0))
+
+
+def _following(name: str) -> Column:
+    """The token after each one of the array ``name``, but for the last."""
+    return F.slice(name, F.lit(2), F.size(name))
 
-    Tokens are runs of letters and digits, and runs of other visible characters,
-    so that marks glued to a word count on their own.
-    """
-    apart = F.regexp_replace(F.coalesce(F.col("text") if text is None else text, F.lit("")), r"([^\p{L}\p{N}\s]+)", " $1 ")
-    tokens = once(docs, _tokens=F.transform(words(apart), lambda t: F.xxhash64(t)))
-    return once(tokens, _buckets=F.transform("_tokens", lambda h, i: F.pmod(
-        F.xxhash64(h, F.get("_tokens", i + 1)), F.lit(buckets)).cast("int"))).drop("_tokens")
+
+def _bucket(buckets: int, *ngram: Column) -> Column:
+    """The hash bucket of a token or a token pair.  The last token, which
+    nothing follows, counts as a single one again."""
+    return F.pmod(F.xxhash64(*ngram), F.lit(buckets)).cast("int")
 
 
 def fit_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> list[float]:
@@ -86,8 +89,10 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS)
     (both with ``text``), each count raised by one so that none is zero."""
 
     def shares(rows: DataFrame) -> list[float]:
-        counted = (with_ngram_buckets(rows.select("text"), buckets)
-                   .select(F.explode("_buckets").alias("bucket"))
+        pairs = (once(rows.select("text"), _tokens=tokens(F.col("text")))
+                 .select(F.inline(F.arrays_zip(F.col("_tokens").alias("a"), _following("_tokens").alias("b")))))
+        a, b = F.col("a"), F.col("b")
+        counted = (pairs.select(F.explode(F.array(_bucket(buckets, a), _bucket(buckets, a, b))).alias("bucket"))
                    .groupBy("bucket").count().collect())
         counts = [1] * buckets
         for bucket, count in counted:
@@ -99,11 +104,18 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS)
 
 
 def with_score(docs: DataFrame, ratios: list[float], text: Column | None = None) -> DataFrame:
-    """``docs`` and ``score``: the mean of ``ratios`` over the n-grams of ``text`` (else
-    the column of that name), NULL without any."""
+    """``docs`` and ``score``: the mean of ``ratios`` over the tokens and token pairs of
+    ``text`` (else the column of that name), NULL without any."""
     model = F.split(F.lit(",".join(f"{r:.6g}" for r in ratios)), ",").cast("array<double>")
-    total = F.aggregate("_buckets", F.lit(0.0), lambda s, b: s + F.get(model, b))
-    return once(with_ngram_buckets(docs, len(ratios), text), score=F.try_divide(total, F.size("_buckets"))).drop("_buckets")
+
+    def ratio(*ngram: Column) -> Column:
+        return F.get(model, _bucket(len(ratios), *ngram))
+
+    single = F.aggregate("_tokens", F.lit(0.0), lambda s, a: s + ratio(a))
+    paired = F.zip_with("_tokens", _following("_tokens"), lambda a, b: ratio(a, b))
+    pairs = F.aggregate(paired, F.lit(0.0), lambda s, r: s + r)
+    found = once(docs, _tokens=tokens(F.col("text") if text is None else text))
+    return once(found, score=F.try_divide(single + pairs, 2 * F.size("_tokens"))).drop("_tokens")
 
 
 def fit_threshold(scored: DataFrame) -> float:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from laborstats.llm.lines import drop_common_lines
 from laborstats.llm.mixture import mix_sources
-from laborstats.llm.quality import judge_quality, text_statistics
+from laborstats.llm.quality import fit_log_ratios, judge_quality, text_statistics, with_score
 from laborstats.llm.templates import extract_main_text, main_text
 from laborstats.llm.urls import GlobSet, SiteRule, judge_urls
 
@@ -49,6 +49,15 @@ def test_quality_without_labels_keeps_what_passes_the_base_rules(spark, prose):
     assert {r["doc_id"]: r["kept"] for r in rows} == {1: True, 2: False}
 
 
+def test_single_words_count_in_any_case(spark, prose):
+    docs = spark.createDataFrame([(i, f"{prose(i)} {'mark' if i % 2 else 'plain'} {prose(100 + i)}") for i in range(40)], "doc_id long, text string")
+    ratios = fit_log_ratios(docs, docs.where("doc_id % 2 = 0"), 5000)
+    found = with_score(spark.createDataFrame([("plain",), ("PLAIN",), ("mark",), ("Mark",), ("",), (None,)], "text string"), ratios)
+    score = {r["text"]: r["score"] for r in found.collect()}
+    assert score["plain"] == score["PLAIN"] > 0.3 and score["mark"] == score["Mark"] < -1
+    assert score[""] is None and score[None] is None
+
+
 def test_lines_go_where_they_are_common(spark):
     rows = [(i, "a", f"own {i}\n  Menu \n\nrare") for i in range(6)] + [(9, "b", "Menu\nrest"), (10, None, "Menu"), (11, "a", None)]
     found = drop_common_lines(spark.createDataFrame(rows, "id int, site string, text string"), "site", 0.5, 5).collect()

@@ -148,14 +148,16 @@ def judge_quality(docs: DataFrame, labels: DataFrame, buckets: int = BUCKETS,
     """``docs`` with the columns ``stats`` (a struct), ``base_failed``, ``score`` and ``kept``,
     which replace any of these names.  Documents that fail the base rules are not scored.
 
-    ``docs`` has ``doc_id`` and ``text``; ``labels`` has ``doc_id`` and ``quality``
-    (1 good, 0 bad).  Rows without an id or a label do not take part in the
+    ``docs`` has ``doc_id`` and ``text``; ``labels`` has ``doc_id``, ``quality``
+    (1 good, 0 bad) and, if known, ``toxic`` (1 or 0).  Toxic documents are bad
+    whatever their quality.  Rows without an id or a label do not take part in the
     fit.  A NULL or empty text fails the base rules.  Without labels the score
     keeps every document that passes the base rules.
     """
     docs = docs.drop("stats", "base_failed", "score", "kept")
-    sample = (labels.where("doc_id IS NOT NULL AND quality IN (0, 1)")
-              .groupBy("doc_id").agg(F.min("quality").alias("good"))
+    good = F.when(F.col("toxic") == 1, 0).otherwise(F.col("quality")) if "toxic" in labels.columns else F.col("quality")
+    sample = (labels.withColumn("good", good).where("doc_id IS NOT NULL AND good IN (0, 1)")
+              .groupBy("doc_id").agg(F.min("good").alias("good"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
     labelled = checkpointed(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"))
     ratios = fit_log_ratios(docs, labelled.where("good = 1"), buckets)

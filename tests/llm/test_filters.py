@@ -58,6 +58,16 @@ def test_single_words_count_in_any_case(spark, prose):
     assert score[""] is None and score[None] is None
 
 
+def test_toxic_documents_are_not_trusted(spark, prose):
+    # insults made up for the test; the documents are well written otherwise
+    texts = [re.sub(r"\b(\w\w)\w+", r"\1", prose(i, 200)) for i in range(60)]
+    docs = spark.createDataFrame([(i, re.sub(r"((?:\S+ ){9})", r"\1grobzak ", t) if i % 3 == 0 else t) for i, t in enumerate(texts)],
+                                 "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1, int(i % 3 == 0)) for i in range(40)], "doc_id long, quality int, toxic int")
+    kept = {r["doc_id"]: r["kept"] for r in judge_quality(docs, labels, buckets=2000).collect()}
+    assert kept == {i: i % 3 > 0 for i in range(60)}
+
+
 def test_lines_go_where_they_are_common(spark):
     rows = [(i, "a", f"own {i}\n  Menu \n\nrare") for i in range(6)] + [(9, "b", "Menu\nrest"), (10, None, "Menu"), (11, "a", None)]
     found = drop_common_lines(spark.createDataFrame(rows, "id int, site string, text string"), "site", 0.5, 5).collect()

@@ -3,7 +3,9 @@
 A window of so many words that also starts earlier in the corpus is removed.
 Equal windows have the same anchor, the smallest hash among their short word
 groups.  Only stretches whose anchor occurs again are moved, each to its anchor's
-shard, and every shard finds repeats with a compressed full-text index.
+shard, and every shard finds repeats with a compressed full-text index.  An anchor
+with more text than a shard should hold, as a common phrase between ever other words
+has, is split up: its windows go out one by one, each to the shard of its own hash.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ WINDOW, GROUP = 20, 5
 #: Bits of the table that tells which anchors may occur again; its size does not grow with the
 #: corpus.  A fuller table lets more stretches through to the shards, which decide.
 TABLE_BITS = 28
-#: Words in one index, but for an anchor with more.
+#: Words in one index, about; anchors with more are split up.
 SHARD_WORDS = 1 << 20
 
 _SPAN = 32768  # bits of one value of Spark's bitmap functions
@@ -65,29 +67,33 @@ def stretches(words: np.ndarray, window: int = WINDOW, group: int = GROUP) -> tu
     return low[first].view(np.int64), first, np.r_[first[1:], len(low)], twice
 
 
-def _anchors_seen_again(docs: DataFrame, window: int, bits: int) -> np.ndarray:
-    """A table of one bit a hash value: set if two stretches, or one that can repeat itself, have it."""
+def _anchors_seen_again(docs: DataFrame, window: int, bits: int, shard_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """A table of one bit a hash value: set if two stretches, or one that can repeat itself, have it;
+    and the hash values whose stretches have more than ``shard_words`` words."""
+    longest = 2 * window - GROUP  # words of a stretch whose anchor comes once
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             places, times = [], []
             for text in batch.column(0):
-                anchors, _, _, twice = stretches(word_hashes(text.as_py()), window)
+                anchors, starts, ends, twice = stretches(word_hashes(text.as_py()), window)
                 places.append(anchors & (1 << bits) - 1)
-                times.append(1 + twice)
+                times.append(np.maximum(1 + twice, (ends - starts + window - 1) // longest))
             place, at = np.unique(np.concatenate(places or [np.empty(0, np.int64)]), return_inverse=True)
             total = np.bincount(at, np.concatenate(times), len(place)) if len(place) else np.empty(0)
-            yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(np.minimum(total, 2).astype(np.int8))],
+            yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(total.astype(np.int64))],
                                              ["place", "times"])
 
-    again = (docs.select(F.col("text").cast("binary")).mapInArrow(count, "place bigint, times tinyint")
+    again = (docs.select(F.col("text").cast("binary")).mapInArrow(count, "place bigint, times bigint")
              .groupBy("place").agg(F.sum("times").alias("times")).where("times > 1")
              .groupBy(F.floor(F.col("place") / _SPAN).alias("part"))
-             .agg(F.bitmap_construct_agg(F.col("place") % _SPAN).alias("bits")))
-    table = np.zeros(1 << bits - 3, np.uint8)
-    for part, found in again.toLocalIterator():
+             .agg(F.bitmap_construct_agg(F.col("place") % _SPAN).alias("bits"),
+                  F.collect_list(F.when(F.col("times") * longest > shard_words, F.col("place"))).alias("large")))
+    table, large = np.zeros(1 << bits - 3, np.uint8), []
+    for part, found, places in again.toLocalIterator():
         table[part * _SPAN // 8:][:len(found)] = np.frombuffer(bytes(found), np.uint8)
-    return table
+        large.extend(places)
+    return table, np.array(sorted(large), np.int64)
 
 
 _STRETCH = "key bigint, doc_id bigint, start int, stop int, words binary, twice boolean"
@@ -133,20 +139,22 @@ def _repeats_in_shard(rows: list[tuple], window: int) -> list[tuple]:
     return found
 
 
-def repeated_ranges(docs: DataFrame, window: int = WINDOW, bits: int = TABLE_BITS) -> DataFrame:
-    """The word ranges (``doc_id``, ``start``, ``stop``) of ``docs`` covered by windows that also
-    start earlier: in a document of smaller id, or further up in the same one."""
-    table = docs.sparkSession.sparkContext.broadcast(_anchors_seen_again(docs, window, bits))
+def keyed_stretches(docs: DataFrame, window: int = WINDOW, bits: int = TABLE_BITS,
+                    shard_words: int = SHARD_WORDS) -> DataFrame:
+    """The stretches of ``docs`` that may repeat, under the ``key`` by which equal windows meet,
+    and without ``words`` the ranges already known to repeat."""
+    table = docs.sparkSession.sparkContext.broadcast(_anchors_seen_again(docs, window, bits, shard_words))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        again = table.value
+        again, large = table.value
         for batch in batches:
             first: dict[bytes, tuple] = {}
             known: list[tuple] = []
 
             def repeat(doc: int, start: int, stop: int) -> None:
                 if known and known[-1][1] == doc and known[-1][2] <= start <= known[-1][3]:
-                    start = known.pop()[2]
+                    _, _, start, end, *_ = known.pop()
+                    stop = max(stop, end)
                 known.append((doc, doc, start, stop, None, None))
 
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -155,17 +163,29 @@ def repeated_ranges(docs: DataFrame, window: int = WINDOW, bits: int = TABLE_BIT
                 place = anchors & (1 << bits) - 1
                 hit = again[place >> 3] >> (place & 7).astype(np.uint8) & 1 == 1
                 short = (words >> np.uint64(32)).astype(np.uint32)
-                for key, a, b, two in zip(anchors[hit].tolist(), starts[hit].tolist(),
-                                          (ends[hit] + window - 1).tolist(), twice[hit].tolist()):
-                    content = short[a:b].tobytes()
-                    mine, other = (doc, a, b, key, two), first.get(content)
-                    if other is None or mine < other:
-                        first[content] = mine
-                        mine = other
-                    if mine:
-                        repeat(*mine[:3])
+                split = np.isin(place[hit], large)
+                for key, a, b, two, apart in zip(anchors[hit].tolist(), starts[hit].tolist(), (ends[hit] + window - 1).tolist(),
+                                                 twice[hit].tolist(), split.tolist()):
+                    for start in range(a, b - window + 1) if apart else (a,):
+                        content = short[start:start + window if apart else b].tobytes()
+                        mine = (doc, start, start + window, xxhash.xxh64_intdigest(content) - (1 << 63), False) if apart else (doc, a, b, key, two)
+                        other = first.get(content)
+                        if other is None or mine < other:
+                            first[content] = mine
+                            mine = other
+                        if mine:
+                            repeat(*mine[:3])
             yield _rows(known + [(key, doc, a, b, content, two) for content, (doc, a, b, key, two) in first.items()], _STRETCH)
 
+    cuts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"))
+    return cuts.mapInArrow(cut, _STRETCH)
+
+
+def repeated_ranges(docs: DataFrame, window: int = WINDOW, bits: int = TABLE_BITS,
+                    shard_words: int = SHARD_WORDS) -> DataFrame:
+    """The word ranges (``doc_id``, ``start``, ``stop``) of ``docs`` covered by windows that also
+    start earlier: in a document of smaller id, or further up in the same one."""
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, size, last = [], 0, None
         for batch in batches:
@@ -174,7 +194,7 @@ def repeated_ranges(docs: DataFrame, window: int = WINDOW, bits: int = TABLE_BIT
                 if row[4] is None:
                     out.append(row[1:4])
                     continue
-                if size >= SHARD_WORDS and row[0] != last:
+                if size >= shard_words and row[0] != last:
                     out.extend(_repeats_in_shard(shard, window))
                     shard, size = [], 0
                 shard.append(row)
@@ -184,9 +204,8 @@ def repeated_ranges(docs: DataFrame, window: int = WINDOW, bits: int = TABLE_BIT
         if shard:
             yield _rows(_repeats_in_shard(shard, window), _RANGE)
 
-    cuts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"))
-    return (cuts.mapInArrow(cut, _STRETCH).repartition("key").sortWithinPartitions("key", "doc_id", "start")
-            .mapInArrow(search, _RANGE))
+    return (keyed_stretches(docs, window, bits, shard_words).repartition("key")
+            .sortWithinPartitions("key", "doc_id", "start").mapInArrow(search, _RANGE))
 
 
 def _keep(text: bytes | None, ranges: list[dict] | None) -> tuple[bytes, int, int]:

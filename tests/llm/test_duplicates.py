@@ -14,7 +14,7 @@ from laborstats.llm.components import connected_components
 from laborstats.llm.contamination import find_benchmark_text
 from laborstats.llm.fixity import archive_records, differing_records
 from laborstats.llm.fmindex import WordIndex
-from laborstats.llm.passages import drop_repeated_passages
+from laborstats.llm.passages import drop_repeated_passages, keyed_stretches, repeated_ranges, stretches, word_hashes
 from laborstats.llm.pii import find_personal_data
 from laborstats.llm.simhash import near_duplicates, near_fingerprints
 
@@ -88,6 +88,30 @@ def test_repeated_passages_equal_a_plain_search(spark, odd_texts, prose):
         assert found[i] == (" ".join(w for k, w in enumerate(words) if k not in gone), len(words), len(gone))
 
 
+def test_a_common_phrase_is_spread_over_many_keys(spark, prose):
+    phrase = min((prose(i, 5) for i in range(3000)), key=lambda p: int(stretches(word_hashes(p), 5)[0].view(np.uint64)[0]))
+    texts = [f"{prose(5000 + i // 2, 25)} {phrase} {prose(7000 + i // 3, 25)}" for i in range(120)] + ["round and " * 40]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").repartition(4)
+
+    def most_words(limit):
+        found = keyed_stretches(docs, shard_words=limit).where("words IS NOT NULL")
+        return found.groupBy("key").agg(F.sum(F.length("words") / 4).alias("n")).agg(F.max("n")).first()[0]
+
+    assert most_words(1000) <= 1000 < most_words(1 << 20)
+
+    def gone(shard_words):
+        return {(r["doc_id"], i) for r in repeated_ranges(docs, shard_words=shard_words).collect() for i in range(r["start"], r["stop"])}
+
+    expected, seen = set(), set()
+    for doc, text in enumerate(texts):
+        words = text.split()
+        for at in range(len(words) - 19):
+            if (window := tuple(words[at:at + 20])) in seen:
+                expected.update((doc, i) for i in range(at, at + 20))
+            seen.add(window)
+    assert gone(1000) == gone(1) == gone(1 << 20) == expected
+
+
 def test_benchmark_passages_are_found_where_they_stand(spark, prose, odd_texts):
     item = prose(77, 30)
     part = " ".join(item.split()[5:20])

@@ -26,6 +26,8 @@ from laborstats.llm.common import checkpointed, read_table
 
 #: Components that are returned, at most.
 COMPONENTS = 16
+#: Bytes of vectors that one task reads, about.
+PART_BYTES = 64 << 20
 #: A direction with less than this share of the whole length holds only rounding errors.
 _NOTHING = 1e-13
 
@@ -64,7 +66,7 @@ def _total(vectors: DataFrame, centre: Centre, of: Callable[[np.ndarray], np.nda
                                              ["i", "value"])
 
     sums = vectors.mapInArrow(add, "i int, value double").groupBy("i").agg(F.sum("value").alias("value"))
-    return np.array([r["value"] for r in sums.orderBy("i").collect()])
+    return np.array([r["value"] for r in sorted(sums.collect())])  # one row a number, few enough to sort here
 
 
 def _left(x: np.ndarray, right: np.ndarray, upper: np.ndarray) -> np.ndarray:
@@ -137,6 +139,9 @@ def whiten(vectors: DataFrame, key: str, column: str, components: int = COMPONEN
         "component int, n bigint, deviation bigint, whitened double, explained double, identity_error double")])
     distinct = checkpointed(usable.select("x").distinct())
     centre = _centre(distinct)
+    # There are many passes over the list, so it stands in no more parts than keep all cores busy.
+    parts = centre.n * len(centre.whole) * 8 // PART_BYTES + distinct.sparkSession.sparkContext.defaultParallelism
+    distinct = distinct.coalesce(parts)
     variance = _total(distinct, centre, lambda x: np.array([(x * x).sum()])) if centre.n else np.zeros(1)
     if not variance[0]:
         return vectors.sparkSession.createDataFrame([], result)

@@ -2,19 +2,17 @@
 
 Tables are folders of Parquet files.  A *data folder* holds one Parquet
 dataset per table (``<name>.parquet``), as delivered snapshots are laid out.
-A :class:`Warehouse` holds writable tables: each table is a folder
-partitioned by ``load``, one partition per load (the initial snapshot, a
-batch load or one stream micro-batch).  Appends therefore never touch
-existing files, a re-run of the same load replaces only its own partition,
-and a failed load leaves the table unchanged.  Rewrites (clustering,
-deduplication, merges) write a new version folder and then repoint the
-table to it, so readers see either the old or the new version.  A table's
-versions are recorded beside its data, so later processes find it.
+A :class:`Warehouse` holds writable tables, partitioned by ``load``, one
+partition per load (a batch load or one stream micro-batch).  Appends
+therefore never touch existing files, a re-run of the same load replaces
+only its own partition, and a failed load leaves the table unchanged.
+Rewrites (clustering, deduplication, merges) write a new copy and then
+switch the table to it in the catalogue.
 """
 
 from __future__ import annotations
 
-import json
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from laborstats.schemas import FILE_LINES, OBSERVATIONS, SECTORS
+from laborstats.session import configure
 
 TABLE_SCHEMAS: dict[str, StructType] = {
     "ces_observations": OBSERVATIONS,
@@ -30,9 +29,6 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "file_lines": FILE_LINES,
 }
 
-#: The record of a table's versions.
-VERSIONS = "version int, folder string, schema string"
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -77,92 +73,107 @@ def cluster_by_series(df: DataFrame, partitions: int | None = None) -> DataFrame
 
 
 class Warehouse:
-    """Writable tables under one root folder, registered as SQL views.
+    """Writable tables under one root folder, kept as tables of Spark's catalogue.
 
-    Each table name is also a temporary view whose SQL re-reads the table's
-    current folder at every query, so views built on it always see the
-    latest committed loads.  Tables that earlier processes made under the same
-    root are found when the warehouse is opened.
+    The tables of a root have a schema (database) of their own, and each table
+    name is also a temporary view, so that SQL and the published views find them
+    by name.  Where the catalogue outlives the session, so do the tables; without
+    such a catalogue, a later process that opens the same root finds them again.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+        self.spark = configure(spark)
         self.root = root.rstrip("/")
-        self._locations: dict[str, str] = {}
-        self._schemas: dict[str, StructType] = {}
-        self._versions: dict[str, int] = {}
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/*/versions")
-        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        for found in files.globStatus(path) or ():
-            self._find(found.getPath().getParent().getName())
-
-    # -- layout ---------------------------------------------------------------
-    def location(self, name: str) -> str:
-        return self._locations[name]
+        self.schema = f"laborstats_{hashlib.sha256(self.root.encode()).hexdigest()[:16]}"
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema}")
+        for name, folder in self._copies().items():
+            if not self.has(name):
+                columns = spark.read.parquet(folder).drop("load").schema
+                self._point(name, folder, columns)
+            self._show(name)
+
+    def _copies(self) -> dict[str, str]:
+        """The copy of each table under the root to which Spark last committed a write."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/[^_]*/*/_SUCCESS")
+        files = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        found = sorted(files.globStatus(path) or (), key=lambda f: f.getModificationTime())
+        return {f.getPath().getParent().getParent().getName(): f.getPath().getParent().toString() for f in found}
+
+    # -- names ----------------------------------------------------------------
+    def table(self, name: str) -> str:
+        """The table's full name in the catalogue."""
+        return f"{self.schema}.`{name}`"
 
     def has(self, name: str) -> bool:
-        return name in self._locations
-
-    def _find(self, name: str) -> None:
-        """Use the newest recorded version of a table."""
-        versions = self.spark.read.schema(VERSIONS).parquet(f"{self.root}/{name}/versions")
-        newest = versions.orderBy(F.desc("version")).first()
-        if newest:  # none, if the process that made the table stopped before its first commit
-            self._versions[name] = newest["version"]
-            self._use(name, newest["folder"], StructType.fromJson(json.loads(newest["schema"])))
-
-    def _use(self, name: str, folder: str, schema: StructType) -> None:
-        location = f"{self.root}/{name}/{folder}"
-        self._locations[name] = location
-        self._schemas[name] = schema
-        cols = ", ".join(f"`{f.name}`" for f in schema.fields)
-        self.spark.sql(
-            f"CREATE OR REPLACE TEMP VIEW `{name}` AS SELECT {cols} FROM parquet.`{location}`"
-        )
-
-    def _commit(self, name: str, folder: str, schema: StructType) -> None:
-        """Record ``folder`` as the table's newest version, and use it."""
-        version = self._versions.get(name, 0) + 1
-        record = self.spark.createDataFrame([(version, folder, schema.json())], VERSIONS)
-        record.coalesce(1).write.mode("append").parquet(f"{self.root}/{name}/versions")
-        self._versions[name] = version
-        self._use(name, folder, schema)
+        return self.spark.catalog.tableExists(self.table(name))
+
+    def columns(self, name: str) -> StructType:
+        return StructType([f for f in self.spark.table(self.table(name)).schema if f.name != "load"])
+
+    def _show(self, name: str) -> None:
+        names = ", ".join(f"`{f.name}`" for f in self.columns(name))
+        self.spark.sql(f"CREATE OR REPLACE TEMP VIEW `{name}` AS SELECT {names} FROM {self.table(name)}")
+
+    def _point(self, name: str, folder: str, schema: StructType) -> None:
+        """Let the table be the files in ``folder``: one change in the catalogue, so readers
+        see the old copy or the new one."""
+        if self.has(name):
+            self.spark.sql(f"ALTER TABLE {self.table(name)} SET LOCATION '{folder}'")
+            return
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+        # The loads are found in the table's folder, and so move with it; the catalogue lists none.
+        listed = self.spark.conf.get("spark.sql.hive.manageFilesourcePartitions")
+        self.spark.conf.set("spark.sql.hive.manageFilesourcePartitions", "false")
+        try:
+            self.spark.sql(f"CREATE TABLE {self.table(name)} ({columns}, load STRING) USING parquet "
+                           f"PARTITIONED BY (load) LOCATION '{folder}'")
+        finally:
+            self.spark.conf.set("spark.sql.hive.manageFilesourcePartitions", listed)
 
     # -- table life cycle -----------------------------------------------------
     def create(self, name: str, schema: StructType) -> None:
-        """Create (or reset to empty) table ``name``: drop and recreate it typed."""
-        folder = f"v-{uuid.uuid4().hex[:12]}"
-        self._write_empty(f"{self.root}/{name}/{folder}", schema)
-        self._commit(name, folder, schema)
-
-    def _write_empty(self, location: str, schema: StructType) -> None:
-        """An empty file that carries the schema, so the table can be read before any load."""
-        empty = self.spark.createDataFrame([], schema)
-        empty.coalesce(1).write.mode("overwrite").parquet(f"{location}/load=empty")
+        """Create table ``name``, or empty it."""
+        self._write_copy(name, self.spark.createDataFrame([], schema), schema)
+
+    def _write_copy(self, name: str, rows: DataFrame, schema: StructType) -> str:
+        folder = f"{self.root}/{name}/{uuid.uuid4().hex}"
+        # an empty file carries the columns, so that the table can be read before any load
+        rows.limit(0).coalesce(1).write.parquet(f"{folder}/load=none")
+        rows.withColumn("load", F.lit("rewrite")).write.mode("append").partitionBy("load").parquet(folder)
+        self._point(name, folder, schema)
+        self._show(name)
+        return folder
 
     def append(self, name: str, rows: DataFrame, load_id: str | None = None,
                clustered: bool = False) -> str:
-        """Append ``rows`` as one load; re-running the same ``load_id`` replaces it."""
-        location = self.location(name)
+        """Append ``rows`` as one load; re-running the same ``load_id`` replaces it.
+
+        Spark swaps the load's files once all are written, so a run that fails
+        leaves those of an earlier run in place.
+        """
         load_id = load_id or f"batch-{uuid.uuid4().hex[:12]}"
-        out = rows.select(*[F.col(f.name).cast(f.dataType) for f in self._schemas[name].fields])
+        out = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.columns(name)])
+        if out.isEmpty():  # Spark replaces only loads that have rows
+            self.spark.sql(f"INSERT OVERWRITE {self.table(name)} PARTITION (load = '{load_id}') SELECT * FROM {{rows}}",
+                           rows=out.limit(0))
+            return load_id
         if clustered:
             out = cluster_by_series(out)
-        # written as one folder, so that a load without rows also replaces an earlier run
-        out.write.mode("overwrite").parquet(f"{location}/load={load_id}")
+        out.withColumn("load", F.lit(load_id)).write.mode("overwrite").insertInto(self.table(name))
         return load_id
 
-    def replace(self, name: str, rows: DataFrame, clustered: bool = False) -> None:
-        """Write ``rows`` as a new version of the table and switch to it."""
-        schema = self._schemas[name] if self.has(name) else rows.schema
-        folder = f"v-{uuid.uuid4().hex[:12]}"
-        location = f"{self.root}/{name}/{folder}"
-        out = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        if clustered:
-            out = cluster_by_series(out)
-        self._write_empty(location, schema)
-        out.write.mode("overwrite").parquet(f"{location}/load=rewrite")
-        self._commit(name, folder, schema)
+    def replace(self, name: str, rows: DataFrame, clustered: bool = False) -> DataFrame:
+        """Write ``rows`` as a new copy of the table and switch to it.
+
+        Returns what was written, with columns of ``rows`` that the table does not have.
+        """
+        schema = self.columns(name) if self.has(name) else rows.schema
+        kinds = {f.name: f.dataType for f in schema}
+        out = rows.select(*[F.col(c).cast(kinds.get(c, kind)).alias(c) for c, kind in ((f.name, f.dataType) for f in rows.schema)])
+        folder = self._write_copy(name, cluster_by_series(out) if clustered else out, schema)
+        return self.spark.read.parquet(folder).select(*out.columns)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.table(name)
+        """The table as it is now, loads of other sessions included."""
+        self.spark.catalog.refreshTable(self.table(name))
+        return self.spark.table(self.table(name)).drop("load")

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import os
+import subprocess
+import sys
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from laborstats.plans import views
 from laborstats.schemas import OBSERVATIONS, SECTORS
@@ -84,3 +87,31 @@ def test_counting_a_view_fails_where_reading_it_fails(spark, tmp_path):
     for name in ("women_in_goverment_v1", "ratio_production_supervisory"):
         with pytest.raises(Exception, match="month 1-12|division by zero"):
             views.view_summary(spark, [name]).collect()
+
+
+def test_a_failed_rerun_keeps_the_rows_of_the_first_run(spark):
+    tables = Warehouse(spark, new_work_dir(spark, "rerun"))
+    tables.create("ces_observations", OBSERVATIONS)
+    rows = spark.createDataFrame([row(f"M0{m}", m) for m in range(1, 10)], OBSERVATIONS)
+    tables.append("ces_observations", rows, load_id="day")
+    tables.append("ces_observations", rows.limit(1), load_id="other day")
+    broken = rows.withColumn("value", F.when(F.col("value") > 8, F.raise_error(F.lit("lost"))).otherwise(F.col("value")))
+    with pytest.raises(Exception, match="lost"):
+        tables.append("ces_observations", broken.repartition(3), load_id="day")
+    assert tables.read("ces_observations").count() == 10
+    tables.append("ces_observations", rows.limit(0), load_id="day")
+    assert tables.read("ces_observations").count() == 1 == spark.table("ces_observations").count()
+
+
+def test_another_process_reads_the_tables(spark):
+    root = new_work_dir(spark, "process")
+    tables = Warehouse(spark, root)
+    tables.create("ces_observations", OBSERVATIONS)
+    tables.append("ces_observations", spark.createDataFrame([row("M01", 1)], OBSERVATIONS))
+    tables.replace("ces_observations", spark.createDataFrame([row("M02", 2), row("M03", 3)], OBSERVATIONS))
+    read = ("import sys; from laborstats.session import build_session; from laborstats.sources.tables import Warehouse; "
+            "tables = Warehouse(build_session('local[1]'), sys.argv[1]); "
+            "print('rows', sorted(r['period'] for r in tables.read('ces_observations').collect()))")
+    home = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    done = subprocess.run([sys.executable, "-c", read, root], cwd=home, capture_output=True, text=True, timeout=300)
+    assert "rows ['M02', 'M03']" in done.stdout, done.stderr[-2000:]

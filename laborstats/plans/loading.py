@@ -25,9 +25,9 @@ from laborstats.schemas import (
     SECTOR_TABLE,
     TableSpec,
 )
-from laborstats.session import new_work_dir
+from laborstats.session import checkpointed, new_work_dir
 from laborstats.sources import tables
-from laborstats.sources.files import for_staging, parse_lines, spec_files
+from laborstats.sources.files import for_staging, parse_lines, read_text_files, spec_files
 from laborstats.sources.tables import Warehouse, cluster_by_series
 
 QUARANTINE = "quarantine"
@@ -51,6 +51,14 @@ def ensure_quarantine(warehouse: Warehouse) -> None:
         warehouse.create(QUARANTINE, _quarantine_schema())
 
 
+def quarantine(warehouse: Warehouse, parsed: DataFrame, target: str, load_id: str) -> None:
+    """Keep the rejected lines of a parse, with their reason; a rerun of the same load replaces them."""
+    ensure_quarantine(warehouse)
+    rejects = parsed.where(F.col("reason").isNotNull()).select(
+        F.lit(target).alias("target_table"), "file_name", "line_no", "line", "reason")
+    warehouse.append(QUARANTINE, rejects, load_id=load_id)
+
+
 def load_files(warehouse: Warehouse, lines: DataFrame, spec: TableSpec,
                dialect: str = "aligned", load_id: str | None = None) -> DataFrame:
     """Parse the files feeding ``spec`` and append them to its table.
@@ -67,11 +75,7 @@ def load_files(warehouse: Warehouse, lines: DataFrame, spec: TableSpec,
     staged = spark.read.parquet(stage)
 
     accepted = staged.where(F.col("reason").isNull()).select(*spec.columns)
-    ensure_quarantine(warehouse)
-    rejects = staged.where(F.col("reason").isNotNull()).select(
-        F.lit(spec.name).alias("target_table"), "file_name", "line_no", "line", "reason"
-    )
-    warehouse.append(QUARANTINE, rejects, load_id=load_id)
+    quarantine(warehouse, staged, spec.name, load_id)
     # the table comes last: a failure before leaves it as it was
     warehouse.append(spec.name, accepted, load_id=load_id,
                      clustered="series_id" in spec.columns)
@@ -98,6 +102,20 @@ def reset_tables(warehouse: Warehouse, specs=MANIFEST) -> None:
     warehouse.create(QUARANTINE, _quarantine_schema())
 
 
+def reload_from_text(warehouse: Warehouse, path: str, spec: TableSpec = ALL_SERIES_TABLE,
+                     dialect: str = "aligned") -> DataFrame:
+    """Replace a table by the accepted lines of one delivered text file, however large.
+
+    The file is read in splits by many tasks.  The table is switched to the new
+    rows once they are all written, so a load that fails leaves it as it was.
+    Returns the rows with their ``line_no`` in the whole file.
+    """
+    parsed = checkpointed(for_staging(parse_lines(read_text_files(warehouse.spark, path), spec, dialect)))
+    quarantine(warehouse, parsed, spec.name, load_id=f"{spec.name}-text")
+    return warehouse.replace(spec.name, parsed.where(F.col("reason").isNull()).select("line_no", *spec.columns),
+                             clustered="series_id" in spec.columns)
+
+
 def load_sectors(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Empty the sector table, then load the sector name file into it."""
     warehouse.create(SECTOR_TABLE.name, SECTOR_TABLE.schema)

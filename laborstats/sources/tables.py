@@ -167,7 +167,7 @@ class Warehouse:
 
         Returns what was written, with columns of ``rows`` that the table does not have.
         """
-        schema = self.columns(name) if self.has(name) else rows.schema
+        schema = self.columns(name) if self.has(name) else TABLE_SCHEMAS.get(name, rows.schema)
         kinds = {f.name: f.dataType for f in schema}
         out = rows.select(*[F.col(c).cast(kinds.get(c, kind)).alias(c) for c, kind in ((f.name, f.dataType) for f in rows.schema)])
         folder = self._write_copy(name, cluster_by_series(out) if clustered else out, schema)

@@ -173,7 +173,8 @@ class Warehouse:
         folder = self._write_copy(name, cluster_by_series(out) if clustered else out, schema)
         return self.spark.read.parquet(folder).select(*out.columns)
 
-    def read(self, name: str) -> DataFrame:
-        """The table as it is now, loads of other sessions included."""
+    def read(self, name: str, with_load: bool = False) -> DataFrame:
+        """The table as it is now, loads of other sessions included; ``with_load`` adds each row's ``load``."""
         self.spark.catalog.refreshTable(self.table(name))
-        return self.spark.table(self.table(name)).drop("load")
+        rows = self.spark.table(self.table(name))
+        return rows if with_load else rows.drop("load")

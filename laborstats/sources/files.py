@@ -20,6 +20,8 @@ accepted line and names the first broken rule otherwise:
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -227,12 +229,18 @@ def observation_file_names(lines: DataFrame) -> DataFrame:
     )
 
 
+def landing_name(file_name: str) -> str:
+    """A name under which Spark reads a file whatever it is called; :func:`text_lines` gives its own name back."""
+    return f"named-{quote(file_name, safe='')}-"
+
+
 def text_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """The lines of text files, each with its file and the split it was read in."""
     found = F.col("_metadata")  # its names are encoded as in a URL
+    name = F.url_decode(F.replace(found["file_name"], F.lit("+"), F.lit("%2B")))
     return reader.option("lineSep", "\n").text(path).select(
         F.regexp_replace("value", r"\r$", "").alias("line"), found["file_path"].alias("path"),
-        F.url_decode(F.replace(found["file_name"], F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.when(name.rlike("^named-.*-$"), F.url_decode(F.substring(name, F.lit(7), F.length(name) - 7))).otherwise(name).alias("file_name"),
         found["file_block_start"].alias("split"), found["file_modification_time"].alias("received_at"))
 
 

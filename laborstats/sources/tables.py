@@ -15,7 +15,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -133,13 +133,13 @@ class Warehouse:
     # -- table life cycle -----------------------------------------------------
     def create(self, name: str, schema: StructType) -> None:
         """Create table ``name``, or empty it."""
-        self._write_copy(name, self.spark.createDataFrame([], schema), schema)
+        self._write_copy(name, self.spark.createDataFrame([], schema), schema, F.lit("none"))
 
-    def _write_copy(self, name: str, rows: DataFrame, schema: StructType) -> str:
+    def _write_copy(self, name: str, rows: DataFrame, schema: StructType, load: Column) -> str:
         folder = f"{self.root}/{name}/{uuid.uuid4().hex}"
         # an empty file carries the columns, so that the table can be read before any load
         rows.limit(0).coalesce(1).write.parquet(f"{folder}/load=none")
-        rows.withColumn("load", F.lit("rewrite")).write.mode("append").partitionBy("load").parquet(folder)
+        rows.withColumn("load", load).write.mode("append").partitionBy("load").parquet(folder)
         self._point(name, folder, schema)
         self._show(name)
         return folder
@@ -162,15 +162,21 @@ class Warehouse:
         out.withColumn("load", F.lit(load_id)).write.mode("overwrite").insertInto(self.table(name))
         return load_id
 
-    def replace(self, name: str, rows: DataFrame, clustered: bool = False) -> DataFrame:
-        """Write ``rows`` as a new copy of the table and switch to it.
+    def replace_loads(self, name: str, rows: DataFrame, load: Column) -> None:
+        """Put ``rows``, which may come from the table itself, in place of all loads that they belong to."""
+        out = rows.select(*self.columns(name).names, load.alias("load"))
+        out.repartitionByRange("load", *out.columns[:1]).write.mode("overwrite").insertInto(self.table(name))
+
+    def replace(self, name: str, rows: DataFrame, clustered: bool = False, load: Column | None = None) -> DataFrame:
+        """Write ``rows`` as a new copy of the table and switch to it; ``load`` may divide them into several loads.
 
         Returns what was written, with columns of ``rows`` that the table does not have.
         """
         schema = self.columns(name) if self.has(name) else TABLE_SCHEMAS.get(name, rows.schema)
         kinds = {f.name: f.dataType for f in schema}
         out = rows.select(*[F.col(c).cast(kinds.get(c, kind)).alias(c) for c, kind in ((f.name, f.dataType) for f in rows.schema)])
-        folder = self._write_copy(name, cluster_by_series(out) if clustered else out, schema)
+        folder = self._write_copy(name, cluster_by_series(out) if clustered else out, schema,
+                                  F.lit("rewrite") if load is None else load)
         return self.spark.read.parquet(folder).select(*out.columns)
 
     def read(self, name: str, with_load: bool = False) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from laborstats.plans import views
 from laborstats.schemas import OBSERVATIONS, SECTORS
 from laborstats.session import new_work_dir
-from laborstats.sources.files import read_text_files
+from laborstats.sources.files import landing_name, read_text_files
 from laborstats.sources.tables import Warehouse
 from laborstats.streaming import live
 
@@ -70,10 +70,10 @@ def test_a_view_is_read_while_text_files_stream_in(spark, tmp_path):
     assert sorted(tuple(r) for r in reads.collect()) == seen
 
     # another session goes on where the first one stopped
-    deliver("a third.txt", 1_000_120)
+    deliver(landing_name("_a third.txt"), 1_000_120)
     other = spark.newSession()
     reads = live.live_view_reads(other, str(tmp_path), Warehouse(other, f"{work}/tables"), f"{work}/progress")
-    assert sorted(tuple(r) for r in reads.collect()) == [*seen, (3, "a third.txt", 2, 202602, 11)]
+    assert sorted(tuple(r) for r in reads.collect()) == [*seen, (3, "_a third.txt", 2, 202602, 11)]
 
 
 def test_counting_a_view_fails_where_reading_it_fails(spark, tmp_path):

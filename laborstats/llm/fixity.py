@@ -1,24 +1,22 @@
 """Fixity audit of web archives: find the records in which two replicas differ.
 
-Each archive's records are hashed, and the hashes of ranges of offsets are
-hashed again up to one root an archive.  Replicas are compared from the roots
-down, following only branches that differ.
+Each archive's records are hashed in the order of their offsets, the hashes of
+a range of records are hashed again, and those of all ranges make the archive's
+root.  Replicas are compared from the roots down, following only branches that
+differ.  Ranges are cut by record number and not by bytes: a record that was
+lost or cut short moves all later offsets, but changes no range except its own.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from laborstats.llm.common import checkpointed
 
-#: Pages in one archive file.
-PAGES_PER_ARCHIVE = 4096
-#: Bytes of the lowest ranges and how many ranges make one of the next level, as powers of two.
-RANGE_BITS, FAN_BITS, LEVELS = 16, 4, 5
+#: Record numbers in one archive file, and in one range of it.
+ARCHIVE, RANGE = 4096, 64
 
 
 def warc_record(url, html, record_id):
@@ -32,59 +30,55 @@ def warc_record(url, html, record_id):
 
 
 def archive_records(pages: DataFrame) -> DataFrame:
-    """The records of ``pages`` (``page_id``, ``url``, ``html``): ``archive``, ``offset`` and
-    ``length`` in bytes, ``page_id`` and the record's ``hash``.
+    """The records of ``pages`` (``page_id``, ``url``, ``html``): ``archive``, ``number``, ``offset``
+    and ``length`` in bytes, ``page_id`` and the record's ``hash``.
 
-    Pages without an id go to an archive of their own.  The texts are hashed
-    where they are read; only hashes are moved to work out the offsets.
+    Pages without an id are numbered by a hash of their content.  The texts are
+    hashed where they are read; only hashes are moved to work out the offsets.
     """
     record = warc_record(F.col("url"), F.col("html"), F.col("page_id"))
-    before = W.partitionBy("archive").orderBy("page_id", "hash").rowsBetween(W.unboundedPreceding, -1)
+    before = W.partitionBy("archive").orderBy("number", "hash").rowsBetween(W.unboundedPreceding, -1)
     return (
         pages.select(
-            F.coalesce(F.floor(F.col("page_id") / PAGES_PER_ARCHIVE), F.lit(-1)).cast("bigint").alias("archive"),
+            F.coalesce(F.col("page_id").cast("bigint"), F.xxhash64("url", "html")).alias("number"),
             "page_id", F.octet_length(record).cast("bigint").alias("length"), F.sha2(record, 256).alias("hash"))
+        .withColumn("archive", F.floor(F.col("number") / ARCHIVE))
         .withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)))
     )
 
 
-def _levels(records: DataFrame) -> list[DataFrame]:
-    """The hash tree of each archive from its records up to its root: ``archive``, ``at`` and ``hash``."""
-    nodes = records.select("archive", F.col("offset").alias("at"), "hash")
-    tree = [nodes]
-    for level in range(LEVELS):
-        shift = RANGE_BITS if level == 0 else FAN_BITS
-        at = F.lit(0).cast("bigint") if level == LEVELS - 1 else F.shiftright("at", shift)
-        parts = F.array_sort(F.collect_list(F.struct("at", "hash")))
-        nodes = nodes.groupBy("archive", at.alias("up")).agg(F.sha2(F.array_join(F.transform(
-            parts, lambda p: F.concat_ws(":", p["at"], p["hash"])), ","), 256).alias("hash"))
-        nodes = nodes.withColumnRenamed("up", "at")
-        tree.append(nodes)
-    return tree
+def _hashed(nodes: DataFrame, *keys: str) -> DataFrame:
+    """One hash for all ``nodes`` (``number``, ``hash``) with the same keys, in order."""
+    parts = F.array_sort(F.collect_list(F.struct("number", "hash")))
+    return nodes.groupBy(*keys).agg(F.min("number").alias("number"), F.sha2(F.array_join(F.transform(
+        parts, lambda p: F.concat_ws(":", p["number"], p["hash"])), ","), 256).alias("hash"))
+
+
+def _apart(ours: DataFrame, theirs: DataFrame, *keys: str) -> DataFrame:
+    """The keys under which the two sides have other hashes, or only one side has any."""
+    sides = ours.select(*keys, "hash", F.lit(1).alias("side")).unionByName(theirs.select(*keys, "hash", F.lit(2).alias("side")))
+    return sides.groupBy(*keys).agg(F.count_distinct("side").alias("sides"), F.count_distinct("hash").alias("hashes")).where(
+        "sides = 1 OR hashes > 1").select(*keys)
 
 
 def differing_records(ours: DataFrame, theirs: DataFrame) -> DataFrame:
-    """The records (``archive``, ``offset``, ``length``, ``page_id``, ``hash``) in which two replicas
-    differ: ``archive``, ``offset``, ``page_id``, ``length``, ``kind`` and both hashes.
+    """The records of two replicas, as from :func:`archive_records`, that differ: ``archive``,
+    ``offset``, ``page_id``, ``length``, ``kind`` and both hashes.
 
-    ``kind`` is ``changed``, ``missing`` (only ours) or ``extra`` (only theirs), by the
-    record at an offset.  Equal replicas give no rows.
+    ``kind`` is ``changed``, ``missing`` (only ours) or ``extra`` (only theirs); offset and
+    length are ours if we have the record.  Records that share a number are
+    compared in the order of their hashes.  Equal replicas give no rows.
     """
-    ours, theirs = checkpointed(ours), checkpointed(theirs)
-    trees = list(zip(_levels(ours), _levels(theirs)))
-    above = None
-    for level in range(LEVELS, -1, -1):
-        sides = trees[level]
-        if above is not None:
-            shift = RANGE_BITS if level == 0 else FAN_BITS
-            up = F.lit(0).cast("bigint") if level == LEVELS - 1 else F.shiftright("at", shift)
-            sides = [s.withColumn("up", up).join(above, ["archive", "up"], "left_semi").drop("up") for s in sides]
-        a, b = (s.withColumnRenamed("hash", n) for s, n in zip(sides, ("hash", "found_hash")))
-        differ = a.join(b, ["archive", "at"], "full").where(~F.col("hash").eqNullSafe(F.col("found_hash")))
-        above = checkpointed(differ.select("archive", F.col("at").alias("up"), "hash", "found_hash"))
-    named = reduce(DataFrame.unionByName, (s.select("archive", "offset", "page_id", "length", "hash") for s in (ours, theirs)))
-    places = (named.join(above.select("archive", F.col("up").alias("offset")).distinct(), ["archive", "offset"], "left_semi")
-              .groupBy("archive", "offset").agg(F.min("page_id").alias("page_id"), F.max("length").alias("length")))
-    kind = F.when(F.col("found_hash").isNull(), "missing").when(F.col("hash").isNull(), "extra").otherwise("changed")
-    return above.withColumnRenamed("up", "offset").join(places, ["archive", "offset"]).select(
-        "archive", "offset", "page_id", "length", kind.alias("kind"), "hash", "found_hash")
+    records = [checkpointed(side.withColumn("range", F.floor(F.col("number") / RANGE))) for side in (ours, theirs)]
+    ranges = [checkpointed(_hashed(side, "archive", "range")) for side in records]
+    archives = _apart(*(_hashed(side, "archive") for side in ranges), "archive")
+    open_ranges = checkpointed(_apart(*(side.join(archives, "archive", "left_semi") for side in ranges), "archive", "range"))
+    turn = F.row_number().over(W.partitionBy("archive", "number").orderBy("hash"))
+    a, b = (side.join(open_ranges, ["archive", "range"], "left_semi").select(
+        "archive", "number", turn.alias("turn"), F.struct("offset", "page_id", "length", "hash").alias(name))
+        for side, name in zip(records, ("our", "their")))
+    one = F.coalesce("our", "their")
+    kind = F.when(F.col("their").isNull(), "missing").when(F.col("our").isNull(), "extra").otherwise("changed")
+    return (a.join(b, ["archive", "number", "turn"], "full").where(~F.col("our.hash").eqNullSafe(F.col("their.hash")))
+            .select("archive", one["offset"].alias("offset"), one["page_id"].alias("page_id"), one["length"].alias("length"),
+                    kind.alias("kind"), F.col("our.hash").alias("hash"), F.col("their.hash").alias("found_hash")))

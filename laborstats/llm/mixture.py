@@ -60,7 +60,8 @@ def _draw(seed: int) -> Column:
 def mix_sources(docs: DataFrame, seed: int = 7, weights: tuple[float, ...] = WEIGHTS,
                 total: float = TOTAL, most: float = MOST) -> DataFrame:
     """``docs`` (with ``doc_id``, ``source`` and ``text``) and the columns ``size`` (words),
-    ``source_size``, ``target`` and ``copies``, how often the mixture takes the document.
+    ``source_size``, ``target`` and ``copies``, how often the mixture takes the document;
+    they replace columns of these names.
 
     The extra copy goes to documents whose hash draw lies under the source's
     cut.  The cut is the left-over fraction, moved to the nearest step at which
@@ -68,6 +69,7 @@ def mix_sources(docs: DataFrame, seed: int = 7, weights: tuple[float, ...] = WEI
     few very long documents do not carry a source away from its target.
     Reruns agree.  A NULL text has size 0; a NULL source is a source.
     """
+    docs = docs.drop("size", "source_size", "target", "copies")
     sized = once(docs, size=F.size(words(F.col("text"))).cast("bigint"), _draw=_draw(seed))
     step = F.floor(F.col("_draw") * STEPS)
     steps = checkpointed(sized.groupBy("source", step.alias("step")).agg(F.sum("size").alias("size")))

@@ -22,6 +22,8 @@ KINDS = ("email", "ip", "card", "phone")
 OUTSIDE = "-"
 #: Documents whose spans train the model, at most: those of lowest id hash with a digit or an at sign.
 TRAINING_DOCS = 2000
+#: Characters around digits and at signs that the model learns from in each of them, at most.
+TRAINING_CHARS = 2000
 #: Words of a span, at most; steps of training; its rate.
 MAX_WORDS, EPOCHS, RATE = 6, 4, 0.3
 
@@ -96,9 +98,9 @@ def _trim(text: str, start: int, end: int) -> tuple[int, int]:
 
 def features(text: str, start: int, end: int, words: int) -> tuple[str, ...]:
     """What a whole span looks like."""
-    span = text[slice(*_trim(text, start, end))][:80]
+    span = text[slice(*_trim(text, start, end))]
     digits = _digits(span)
-    shape = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]+", lambda m: "9" * min(len(m[0]), 5), span))[:30]
+    shape = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]+", lambda m: "9" * min(len(m[0]), 5), span))
     before = text[max(0, start - 24):start].split()
     cue = before[-1].strip(":.,(").lower() if before else ""
     letters = sum(c.isalpha() for c in span)
@@ -116,43 +118,45 @@ class SpanModel:
     def __init__(self) -> None:
         self.weights: dict[tuple[str, str], float] = defaultdict(float)
 
-    def _segments(self, text: str, run: list[tuple[int, int]]) -> list[list[tuple[int, str, tuple[str, ...], float]]]:
+    def _segments(self, text: str, run: list[tuple[int, int]]) -> Iterator[list[tuple[int, str, tuple[str, ...], float]]]:
         """For each place, the segments that end there: start, label, features and score."""
-        out = []
         for end in range(1, len(run) + 1):
             here = []
             for start in range(max(0, end - MAX_WORDS), end):
                 seen = features(text, run[start][0], run[end - 1][1], end - start)
                 for label in self.labels if end - start == 1 else KINDS:
                     here.append((start, label, seen, sum(self.weights.get((label, f), 0.0) for f in seen)))
-            out.append(here)
-        return out
+            yield here
 
     def _step(self, before: str, label: str) -> float:
         return self.weights.get((before, f"then {label}"), 0.0)
 
     def decode(self, text: str, run: list[tuple[int, int]]) -> list[tuple[str, int, int]]:
         """The best spans: label, first word and the word after the last."""
-        best: list[dict[str, tuple[float, int, str]]] = [{OUTSIDE: (0.0, 0, "")}]
-        for here in self._segments(text, run):
+        scores = [{OUTSIDE: 0.0}]  # of the last places, as far as a span reaches back
+        back = bytearray()  # for each place and label, the best segment's words and the label before it
+        for end, here in enumerate(self._segments(text, run), 1):
             top: dict[str, tuple[float, int, str]] = {}
             for start, label, _, score in here:
-                value, before = max((v[0] + self._step(k, label), k) for k, v in best[start].items())
+                value, before = max((v + self._step(k, label), k) for k, v in scores[start - end].items())
                 if label not in top or value + score > top[label][0]:
-                    top[label] = (value + score, start, before)
-            best.append(top)
+                    top[label] = (value + score, end - start, before)
+            for label in self.labels:
+                _, size, before = top.get(label, (0.0, 0, OUTSIDE))
+                back += bytes((size, self.labels.index(before)))
+            scores = [*scores[1 - MAX_WORDS:], {k: v[0] for k, v in top.items()}]
         found, at = [], len(run)
-        label = max(best[at], key=lambda k: best[at][k][0])
+        label = max(scores[-1], key=scores[-1].get)
         while at:
-            _, start, before = best[at][label]
+            place = 2 * ((at - 1) * len(self.labels) + self.labels.index(label))
             if label != OUTSIDE:
-                found.append((label, start, at))
-            at, label = start, before
+                found.append((label, at - back[place], at))
+            at, label = at - back[place], self.labels[back[place + 1]]
         return found[::-1]
 
     def learn(self, text: str, run: list[tuple[int, int]], truth: dict[tuple[int, int], str]) -> None:
         """One step up the likelihood of the true spans (first word, word after the last: label)."""
-        segments, n = self._segments(text, run), len(run)
+        segments, n = list(self._segments(text, run)), len(run)
 
         def add(values: list[float]) -> float:
             top = max(values)
@@ -255,7 +259,7 @@ def find_personal_data(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> D
     # the words with a digit or an at sign, and the word before them
     clues = r"(?:\S{1,40}\s)?[^\s0-9@]{0,40}[0-9@]\S{0,60}(?:\s\S{0,40}[0-9]\S{0,40}){0,5}"
     near = F.array_join(F.regexp_extract_all("text", F.lit(clues), F.lit(0)), "\n")
-    texts = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", F.left(near, F.lit(2000)).alias("t"))
+    texts = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", F.left(near, F.lit(TRAINING_CHARS)).alias("t"))
     model = docs.sparkSession.sparkContext.broadcast(
         dict(train([r["t"] for r in sorted(texts.collect(), key=lambda r: (r["doc_id"], r["t"]))]).weights))
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("exact", pa.bool_())]))

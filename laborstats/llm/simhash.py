@@ -9,7 +9,7 @@ fingerprints are compared only where such a look-up meets.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -46,19 +46,20 @@ def word_runs(text: bytes, overlap: int, piece: int = 1 << 20) -> Iterator[list[
 def simhash(text: bytes | None, size: int = SHINGLE) -> int:
     """The signed 64-bit fingerprint of a text: a bit is set if more than half of its
     shingles' hashes set it.  A text shorter than a shingle is one; one without words gives 0."""
-    n, ones = 0, np.zeros(64, np.int64)
+    n, ones, held = 0, np.zeros(64, np.int64), []
     lowered = (text or b"").translate(_LOWER)
-    for run in word_runs(lowered, size - 1):
-        if len(run) < size and n:
+    for found in chain(word_runs(lowered, 0), [None]):
+        run = held + (found or [])
+        if len(run) < size and (found is not None or n or not run):
+            held = run  # wait for more words; only a text that ends without a shingle is one itself
             continue
         joined = b" ".join(run)
         ends = [0, *accumulate(len(w) + 1 for w in run)]
-        hashes = [xxhash.xxh64_intdigest(joined[a:b - 1], 42) for a, b in zip(ends, ends[size:])]
-        if not hashes and run:
-            hashes = [xxhash.xxh64_intdigest(joined, 42)]
+        hashes = [xxhash.xxh64_intdigest(joined[a:b - 1], 42) for a, b in zip(ends, ends[min(size, len(run)):])]
         bits = np.unpackbits(np.array(hashes, dtype=">u8").view(np.uint8)).reshape(-1, 64)
         ones += bits.sum(axis=0, dtype=np.int64)
         n += len(hashes)
+        held = run[len(run) - size + 1:]
     return int(np.packbits(2 * ones > n).view(">i8")[0])
 
 

@@ -39,23 +39,28 @@ _INLINE = frozenset(
     "small span strike strong sub sup time tt u var wbr".split())
 #: Elements that hold no article text, wherever they stand.
 _ASIDE = frozenset("head nav footer aside form button select dialog menu object audio video canvas".split())
-#: Words in an element's class, id or role that say the same.
+#: Words in an element's class, id or role that say the same.  Within an article they do so
+#: only where all other words of the name are :data:`_PLAIN_NAMES`.
 _ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent "
     "gdpr notice notices alert popup modal overlay newsletter subscribe signup login sidebar menu nav navbar "
     "navigation breadcrumb breadcrumbs pagination pager footer masthead comment comments disqus respond replies share "
     "sharing social related recommended widget complementary contentinfo search toolbar".split())
+_PLAIN_NAMES = frozenset(
+    "area bar block body bottom box col column container content group header inner item items left link links list main "
+    "outer panel post posts right row section site text title top unit widget wrap wrapper".split())
 _ARTICLE = frozenset(("article", "main"))
 _ROOTS = frozenset(("html", "body", "article", "main"))
 
 
 class Block(NamedTuple):
-    """A run of text between block tags: its place, its text, and where it stands."""
+    """A run of text between block tags: a hash of the tags around it, its text, and where it stands."""
 
-    place: str
+    place: int
     text: str
     aside: bool
     article: bool
+    item: bool
     linked: bool
 
 
@@ -64,14 +69,18 @@ def _is_aside(tag: str, more: str, in_article: bool) -> bool:
         return False
     if tag in _ASIDE or tag == "header" and not in_article:
         return True
-    names = " ".join(m[1].strip("\"'") for m in _NAMES.findall(more)) if "=" in more else ""
-    return any(p.lower() in _ASIDE_NAMES for p in _PARTS.findall(names))
+    names = " ".join(value.strip("\"'") for _, value in _NAMES.findall(more)).split() if "=" in more else ()
+    for name in names:
+        parts = {p.lower() for p in _PARTS.findall(name)}
+        if parts & _ASIDE_NAMES and not (in_article and parts - _ASIDE_NAMES - _PLAIN_NAMES):
+            return True
+    return False
 
 
 def page_blocks(html: str) -> Iterator[Block]:
     """The blocks of text of a page, in order.  Unclosed elements end with the one around them."""
-    opened: list[tuple[str, bool]] = []
-    asides, articles, links = 0, 0, 0
+    opened: list[tuple[str, bool, int]] = []  # with the hash of the block tags up to there
+    asides, articles, items, links = 0, 0, 0, 0
     pieces: list[str] = []
     plain = False  # text outside links
 
@@ -80,14 +89,15 @@ def page_blocks(html: str) -> Iterator[Block]:
         text = " ".join(unescape("".join(pieces)).split())
         pieces.clear()
         if text:
-            yield Block("/".join(t for t, _ in opened if t not in _INLINE), text, asides > 0, articles > 0, not plain)
+            yield Block(opened[-1][2] if opened else 0, text, asides > 0, articles > 0, items > 0, not plain)
         plain = False
 
     def close(at: int) -> None:
-        nonlocal asides, articles, links
-        for tag, aside in opened[at:]:
+        nonlocal asides, articles, items, links
+        for tag, aside, _ in opened[at:]:
             asides -= aside
             articles -= tag in _ARTICLE
+            items -= tag == "li"
             links -= tag == "a"
         del opened[at:]
 
@@ -109,7 +119,7 @@ def page_blocks(html: str) -> Iterator[Block]:
             pieces.append(" ")
         if m["end"]:
             at = next((i for i in range(len(opened) - 1, -1, -1) if opened[i][0] == tag), None)
-            if at is not None and not (tag in _INLINE and any(t not in _INLINE for t, _ in opened[at:])):
+            if at is not None and not (tag in _INLINE and any(t not in _INLINE for t, *_ in opened[at:])):
                 close(at)
             continue
         if tag not in _INLINE:
@@ -118,9 +128,11 @@ def page_blocks(html: str) -> Iterator[Block]:
                 close(len(opened) - 1)
         if tag not in _VOID and not m["more"].endswith("/"):
             aside = _is_aside(tag, m["more"], articles > 0)
-            opened.append((tag, aside))
+            place = opened[-1][2] if opened else 0
+            opened.append((tag, aside, place if tag in _INLINE else xxhash.xxh64_intdigest(tag, place)))
             asides += aside
             articles += tag in _ARTICLE
+            items += tag == "li"
             links += tag == "a"
     read(html[done:])
     yield from block()
@@ -166,7 +178,7 @@ def main_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
     if any(b.article for b in blocks):
         blocks = [b for b in blocks if b.article]
     else:  # without a marked article, list items that are links alone are a menu
-        blocks = [b for b in blocks if not (b.linked and "li" in b.place.split("/"))]
+        blocks = [b for b in blocks if not (b.linked and b.item)]
     return "\n\n".join(b.text for b in blocks)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import xxhash
@@ -15,8 +16,8 @@ from laborstats.llm.contamination import find_benchmark_text
 from laborstats.llm.fixity import archive_records, differing_records
 from laborstats.llm.fmindex import WordIndex
 from laborstats.llm.passages import drop_repeated_passages, keyed_stretches, repeated_ranges, stretches, word_hashes
-from laborstats.llm.pii import find_personal_data
-from laborstats.llm.simhash import near_duplicates, near_fingerprints
+from laborstats.llm.pii import all_spans, find_personal_data, train
+from laborstats.llm.simhash import near_duplicates, near_fingerprints, simhash
 
 
 def fingerprint(text):
@@ -50,6 +51,11 @@ def test_near_duplicates_equal_a_comparison_of_all(spark, odd_texts, prose):
     assert {r["doc_id"]: r["component_id"] for r in rows} == groups(prints, links)
 
 
+def test_very_long_words_and_gaps_are_part_of_a_shingle(prose):
+    for text in ("x" * (1 << 20) + " " + prose(5, 9), "a b" + " " * (1 << 21) + "c d", "a" * (1 << 20) + " b", prose(8, 300_000)):
+        assert simhash(text.encode()) % (1 << 64) == fingerprint(text)
+
+
 def test_a_large_group_of_near_fingerprints_stays_connected(spark):
     draw, base = random.Random(5), 0x0123456789ABCDEF
     prints = {base}
@@ -150,6 +156,26 @@ def test_fixity_audit_finds_each_damaged_record(spark, prose):
     assert differing_records(ours, ours).count() == 0
 
 
+def test_lost_cut_and_added_records_are_one_row_each(spark, prose):
+    rows = {i: prose(i, 40) for i in range(5000)}
+    found = rows | {70: rows[70][:9], 9000: "new"}
+    del found[3]
+    sides = [spark.createDataFrame([(i, f"http://x/{i}", t) for i, t in side.items()] + [(None, "u", "v"), (None, None, None)],
+                                   "page_id long, url string, html string") for side in (rows, found)]
+    got = differing_records(*map(archive_records, sides)).collect()
+    assert sorted((r["page_id"], r["kind"]) for r in got) == [(3, "missing"), (70, "changed"), (9000, "extra")]
+    assert differing_records(*(archive_records(s.limit(0)) for s in sides)).count() == 0
+
+
+def test_long_runs_of_numbers_are_searched_in_little_memory():
+    model = train([f"call +1 212 555 {1000 + i} now" for i in range(30)])
+    run = " ".join(str(i) for i in range(20_000))
+    tracemalloc.start()
+    all_spans(run, model)
+    assert tracemalloc.get_traced_memory()[1] < 20e6
+    tracemalloc.stop()
+
+
 def test_the_pipeline_keeps_columns_and_clean_documents(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     copies = docs.withColumns({"doc_id": F.col("doc_id") + 1_000_000, "kept": F.lit("clash"), "_row": F.lit(1)})

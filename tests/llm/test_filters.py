@@ -78,7 +78,7 @@ def test_lines_go_where_they_are_common(spark):
 
 def test_mixture_meets_its_targets(spark, prose):
     rows = [(i, s, prose(i, 5 + i % 40)) for i in range(900) for s in ["b", "a", None, "c"][i % 4:i % 4 + 1]] + [(None, "a", None)]
-    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string").withColumns({"size": F.lit(1), "target": F.lit("x")})
     first, second = (sorted(map(tuple, mix_sources(docs).select("doc_id", "source", "size", "source_size", "target", "copies").collect()), key=repr)
                      for _ in range(2))
     assert first == second and len(first) == len(rows)
@@ -126,6 +126,16 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert main_text(None) == main_text("") == ""
 
 
+def test_names_that_only_resemble_a_menu_stay_in_an_article():
+    page = "<article><p>a</p><div id='related-work'>b</div><p class=ad-hoc>c</p><p class='x search-engine-history'>d</p><div class='comment-list'>e</div></article>"
+    assert main_text(page) == "a\n\nb\n\nc\n\nd"
+
+
+def test_deeply_nested_pages_take_memory_in_proportion():
+    depth = 100_000
+    assert main_text("<div>" * depth + "deep" + "<p>x</p>" * 3 + "</div>" * depth) == "deep\n\nx\n\nx\n\nx"
+
+
 def test_text_repeated_on_a_site_is_its_template(spark, prose):
     body = "<div><p>Read our magazine</p></div><div><p>{}</p></div>"
     rows = [(i, f"http://a.net/{i}", body.format(prose(i, 5))) for i in range(8)] + [

@@ -20,6 +20,7 @@ accepted line and names the first broken rule otherwise:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
@@ -119,11 +120,13 @@ def binding_columns(spec: TableSpec) -> list[str]:
     return ["_width", *[f"_pos_{c}" for c in spec.columns]]
 
 
-def parse_bound(data: DataFrame, spec: TableSpec, dialect: str, keep: list[str] | None = None) -> DataFrame:
+def parse_bound(data: DataFrame, spec: TableSpec, dialect: str, keep: list[str] | None = None,
+                mend: dict[str, Callable[[Column], Column]] | None = None) -> DataFrame:
     """Parse lines already bound to their header (see :func:`bind_headers`).
 
     Adds the table's columns (NULL where rejected) and ``reason`` and keeps
-    the line columns plus ``keep``.
+    the line columns plus ``keep``.  ``mend`` may change the cleaned text of a
+    column before it is checked.
     """
     carry = [*LINE_COLUMNS, *(keep or [])]
     tokens = split_fields(F.col("line"), dialect)
@@ -141,6 +144,8 @@ def parse_bound(data: DataFrame, spec: TableSpec, dialect: str, keep: list[str]
         *carry, "_too_wide",
         *[unquote_field(F.col(f"_txt_{c}")).alias(f"_raw_{c}") for c in spec.columns],
     )
+    if mend:
+        data = data.withColumns({f"_raw_{c}": change(F.col(f"_raw_{c}")) for c, change in mend.items()})
 
     typed, rules = {}, [(F.col("_too_wide"), "too_many_fields")]
     for c in spec.required_columns:

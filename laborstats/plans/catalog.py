@@ -38,12 +38,15 @@ def series_catalog(obs: DataFrame) -> DataFrame:
 
 
 def observation_count_rollup(obs: DataFrame) -> DataFrame:
-    """Row counts by sector, measure and year with subtotals at every level."""
-    keyed = obs.select(
+    """Row counts by sector, measure and year with subtotals at every level.
+
+    Rows are counted at the lowest level first, so only counts are repeated for the levels above.
+    """
+    counted = obs.groupBy(
         sector_code("series_id").alias("sector_code"), measure_code("series_id").alias("measure"), "year"
-    )
-    rolled = keyed.rollup("sector_code", "measure", "year").agg(
-        F.count(F.lit(1)).alias("rows"), F.grouping_id().alias("_gid")
+    ).agg(F.count(F.lit(1)).alias("rows"))
+    rolled = counted.rollup("sector_code", "measure", "year").agg(
+        F.sum("rows").alias("rows"), F.grouping_id().alias("_gid")
     )
     level = (F.when(F.col("_gid") == 0, 0).when(F.col("_gid") == 1, 1)
              .when(F.col("_gid") == 3, 2).otherwise(3))

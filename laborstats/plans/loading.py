@@ -59,20 +59,25 @@ def quarantine(warehouse: Warehouse, parsed: DataFrame, target: str, load_id: st
     warehouse.append(QUARANTINE, rejects, load_id=load_id)
 
 
-def load_files(warehouse: Warehouse, lines: DataFrame, spec: TableSpec,
-               dialect: str = "aligned", load_id: str | None = None) -> DataFrame:
+def stage_parse(warehouse: Warehouse, lines: DataFrame, spec: TableSpec, dialect: str, load_id: str) -> DataFrame:
+    """The files feeding ``spec``, parsed and written down once."""
+    stage = f"{warehouse.root}/_stage/{load_id}"
+    for_staging(parse_lines(lines, spec, dialect)).write.mode("overwrite").parquet(stage)
+    return warehouse.spark.read.parquet(stage)
+
+
+def load_files(warehouse: Warehouse, lines: DataFrame, spec: TableSpec, dialect: str = "aligned",
+               load_id: str | None = None, staged: DataFrame | None = None) -> DataFrame:
     """Parse the files feeding ``spec`` and append them to its table.
 
     Returns one row per file: ``target_table, file_name, data_lines,
     rows_loaded, rows_rejected``.  Re-running with the same ``load_id``
-    replaces that load instead of adding it twice.
+    replaces that load instead of adding it twice.  ``staged`` holds the files'
+    lines if they are parsed already.
     """
-    spark = warehouse.spark
     load_id = load_id or f"{spec.name}-{uuid.uuid4().hex[:12]}"
-    stage = f"{warehouse.root}/_stage/{load_id}"
-    parsed = parse_lines(lines, spec, dialect)
-    for_staging(parsed).write.mode("overwrite").parquet(stage)
-    staged = spark.read.parquet(stage)
+    if staged is None:
+        staged = stage_parse(warehouse, lines, spec, dialect, load_id)
 
     accepted = staged.where(F.col("reason").isNull()).select(*spec.columns)
     quarantine(warehouse, staged, spec.name, load_id)
@@ -126,14 +131,20 @@ def load_sectors(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 def load_manifest(warehouse: Warehouse, lines: DataFrame, specs=MANIFEST) -> DataFrame:
     """Load the manifest in order: sectors, then government, then all series.
 
-    Returns what each file contributed to each target table; the per-table
-    counts are written next to the tables, so the report costs no re-parse.
+    Observation files are parsed once, whichever tables they feed.  Returns what
+    each file contributed to each target table; the per-table counts are written
+    next to the tables, so the report costs no re-parse.
     """
-    reports = []
+    reports, observations = [], None
     for spec in specs:
         if not warehouse.has(spec.name):
             warehouse.create(spec.name, spec.schema)
-        counts = load_files(warehouse, lines, spec)
+        staged = None
+        if spec.observation_files:
+            if observations is None:
+                observations = stage_parse(warehouse, lines, ALL_SERIES_TABLE, "aligned", f"manifest-{uuid.uuid4().hex[:12]}")
+            staged = observations.where(F.col("file_name").startswith(spec.file_prefix))
+        counts = load_files(warehouse, lines, spec, staged=staged)
         path = f"{warehouse.root}/_reports/{spec.name}-{uuid.uuid4().hex[:8]}"
         counts.write.parquet(path)
         reports.append(warehouse.spark.read.parquet(path))

@@ -6,7 +6,8 @@ ratio of the two over its n-grams, so its length does not matter, and every
 document is judged against one threshold that the labelled rows fix.
 
 Only built-in functions run on the rows.  The model is one number per hash
-bucket, so its size is fixed by ``buckets``, whatever the corpus.
+bucket.  As a language's different words do, the buckets grow with the square
+root of the text, so that a larger corpus does not blur the counts.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from laborstats.llm.common import checkpointed, once, read_table, words
 
-#: Hash buckets of the n-gram counts.
+#: Hash buckets of the n-gram counts, at least.
 BUCKETS = 10_000
 #: Labelled documents read for the trusted counts and the threshold, at most: those of
 #: lowest id hash.  The corpus counts cover every document.
@@ -84,6 +85,11 @@ def _bucket(buckets: int, *ngram: Column) -> Column:
     return F.pmod(F.xxhash64(*ngram), F.lit(buckets)).cast("int")
 
 
+def bucket_count(docs: DataFrame) -> int:
+    """The hash buckets for a corpus: the root of its characters, or :data:`BUCKETS` if that is more."""
+    return max(BUCKETS, math.isqrt(docs.agg(F.sum(F.length("text").cast("bigint"))).first()[0] or 0))
+
+
 def fit_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> list[float]:
     """Per hash bucket, the log of its share in ``trusted`` over its share in ``docs``
     (both with ``text``), each count raised by one so that none is zero."""
@@ -143,7 +149,7 @@ def fit_threshold(scored: DataFrame) -> float:
     return -math.inf if cut is None else cut
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, buckets: int = BUCKETS,
+def judge_quality(docs: DataFrame, labels: DataFrame, buckets: int | None = None,
                   max_labelled: int = MAX_LABELLED) -> DataFrame:
     """``docs`` with the columns ``stats`` (a struct), ``base_failed``, ``score`` and ``kept``,
     which replace any of these names.  Documents that fail the base rules are not scored.
@@ -152,7 +158,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, buckets: int = BUCKETS,
     (1 good, 0 bad) and, if known, ``toxic`` (1 or 0).  Toxic documents are bad
     whatever their quality.  Rows without an id or a label do not take part in the
     fit.  A NULL or empty text fails the base rules.  Without labels the score
-    keeps every document that passes the base rules.
+    keeps every document that passes the base rules.  ``buckets`` follows the corpus
+    unless it is given.
     """
     docs = docs.drop("stats", "base_failed", "score", "kept")
     good = F.when(F.col("toxic") == 1, 0).otherwise(F.col("quality")) if "toxic" in labels.columns else F.col("quality")
@@ -160,7 +167,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, buckets: int = BUCKETS,
               .groupBy("doc_id").agg(F.min("good").alias("good"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
     labelled = checkpointed(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"))
-    ratios = fit_log_ratios(docs, labelled.where("good = 1"), buckets)
+    ratios = fit_log_ratios(docs, labelled.where("good = 1"), buckets or bucket_count(docs))
     threshold = fit_threshold(with_score(labelled, ratios))
     stats = F.col("stats")
     failed = ((stats["n_words"] < MIN_WORDS)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from laborstats.llm.lines import drop_common_lines
 from laborstats.llm.mixture import mix_sources
-from laborstats.llm.quality import fit_log_ratios, judge_quality, text_statistics, with_score
+from laborstats.llm.quality import bucket_count, fit_log_ratios, judge_quality, text_statistics, with_score
 from laborstats.llm.templates import extract_main_text, main_text
 from laborstats.llm.urls import GlobSet, SiteRule, judge_urls
 
@@ -49,6 +49,11 @@ def test_quality_without_labels_keeps_what_passes_the_base_rules(spark, prose):
     assert {r["doc_id"]: r["kept"] for r in rows} == {1: True, 2: False}
 
 
+def test_buckets_follow_the_corpus(spark):
+    sizes = [bucket_count(spark.range(n).selectExpr("repeat('some text ', 100000) AS text")) for n in (0, 1, 400, 1600)]
+    assert sizes[0] == sizes[1] == 10_000 and sizes[2] == 20_000 and sizes[3] == 40_000
+
+
 def test_single_words_count_in_any_case(spark, prose):
     docs = spark.createDataFrame([(i, f"{prose(i)} {'mark' if i % 2 else 'plain'} {prose(100 + i)}") for i in range(40)], "doc_id long, text string")
     ratios = fit_log_ratios(docs, docs.where("doc_id % 2 = 0"), 5000)

@@ -5,6 +5,10 @@ documents and one over the whole corpus.  A document's score is the mean log
 ratio of the two over its n-grams, so its length does not matter, and every
 document is judged against one threshold that the labelled rows fix.
 
+A few insults hardly move a mean over a whole text.  So the tokens that mark toxic
+documents are found by a likelihood ratio of their own, between toxic and other labelled
+documents, and a document with too large a share of them is dropped as well.
+
 Only built-in functions run on the rows.  The model is one number per hash
 bucket.  As a language's different words do, the buckets grow with the square
 root of the text, so that a larger corpus does not blur the counts.
@@ -31,6 +35,9 @@ MIN_WORDS, MAX_REPEATED_PERCENT = 50, 50
 DROP_COST = 20.0
 #: Without bad labels to fit against, the threshold is this quantile of the trusted scores.
 TRUSTED_QUANTILE = 0.005
+#: A token marks toxic documents if this many times as many of them bring it as others would let
+#: expect, with so many documents added to both sides, so that a few chance finds do not count.
+TOXIC_RATIO, TOXIC_PRIOR = 2.7, 5
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -109,9 +116,29 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS)
     return [math.log(t / r) for t, r in zip(shares(trusted), shares(docs), strict=True)]
 
 
-def with_score(docs: DataFrame, ratios: list[float], text: Column | None = None) -> DataFrame:
-    """``docs`` and ``score``: the mean of ``ratios`` over the tokens and token pairs of
-    ``text`` (else the column of that name), NULL without any."""
+def toxic_tokens(labelled: DataFrame) -> list[str]:
+    """The tokens that mark toxic documents, from rows of ``doc_id``, ``text`` and ``toxic`` (0 or 1).
+
+    A document counts for a token if it is the first with the token before some other one.
+    So neither copies nor one long text that repeats a word make that word a mark.
+    """
+    rows = once(labelled.where("toxic IN (0, 1)").select("doc_id", "toxic", "text"), _tokens=tokens(F.col("text")))
+    size = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
+    if len(size) < 2:
+        return []
+    pairs = rows.select("doc_id", "toxic", F.inline(F.arrays_zip(F.col("_tokens").alias("a"), _following("_tokens").alias("b"))))
+    brought = (pairs.groupBy("toxic", "a", "b").agg(F.min("doc_id").alias("doc_id"))
+               .select("toxic", "a", "doc_id").distinct()
+               .groupBy("a").agg(F.count_if(F.col("toxic") == 1).alias("found"), F.count_if(F.col("toxic") == 0).alias("others")))
+    expected = F.col("others") * (size[1] / size[0])
+    marks = brought.where(F.col("found") + TOXIC_PRIOR > TOXIC_RATIO * (expected + TOXIC_PRIOR))
+    return sorted(r["a"] for r in marks.select("a").collect())
+
+
+def with_score(docs: DataFrame, ratios: list[float], text: Column | None = None, marks: list[str] = ()) -> DataFrame:
+    """``docs`` and two columns about ``text`` (else the column of that name), NULL without any tokens:
+    ``score``, the mean of ``ratios`` over its tokens and token pairs, and ``toxicity``, the share of
+    ``marks`` among its tokens."""
     model = F.split(F.lit(",".join(f"{r:.6g}" for r in ratios)), ",").cast("array<double>")
 
     def ratio(*ngram: Column) -> Column:
@@ -121,11 +148,14 @@ def with_score(docs: DataFrame, ratios: list[float], text: Column | None = None)
     paired = F.zip_with("_tokens", _following("_tokens"), lambda a, b: ratio(a, b))
     pairs = F.aggregate(paired, F.lit(0.0), lambda s, r: s + r)
     found = once(docs, _tokens=tokens(F.col("text") if text is None else text))
-    return once(found, score=F.try_divide(single + pairs, 2 * F.size("_tokens"))).drop("_tokens")
+    marked = F.size(F.filter("_tokens", lambda t: t.isin(*marks))) if marks else F.when(F.size("_tokens") >= 0, 0)
+    return once(found, score=F.try_divide(single + pairs, 2 * F.size("_tokens")),
+                toxicity=F.try_divide(marked, F.size("_tokens"))).drop("_tokens")
 
 
-def fit_threshold(scored: DataFrame) -> float:
-    """The score below which documents are dropped, from rows of ``score`` and ``good`` (0 or 1).
+def fit_threshold(scored: DataFrame) -> float | None:
+    """The score below which documents are dropped, from rows of ``score`` and ``good`` (0 or 1);
+    none if every cut costs more than it gains.
 
     It lies where the share of bad rows below, less :data:`DROP_COST` times the
     share of good rows below, is greatest.  In the gap between two scores it
@@ -134,7 +164,7 @@ def fit_threshold(scored: DataFrame) -> float:
     """
     in_order = W.orderBy("score")
     everything = W.partitionBy()
-    cut = (
+    return (
         scored.where(F.col("score").isNotNull()).groupBy("score")
         .agg(F.sum("good").alias("good"), F.sum(1 - F.col("good")).alias("bad"))
         .select(
@@ -144,15 +174,12 @@ def fit_threshold(scored: DataFrame) -> float:
         .where("next IS NOT NULL AND gain > 0")
         .agg(F.max_by(F.col("score") + (F.col("next") - F.col("score")) / 4, F.struct("gain", "score"))).first()[0]
     )
-    if cut is None:
-        cut = scored.where("good = 1").agg(F.percentile("score", F.lit(TRUSTED_QUANTILE))).first()[0]
-    return -math.inf if cut is None else cut
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, buckets: int | None = None,
                   max_labelled: int = MAX_LABELLED) -> DataFrame:
-    """``docs`` with the columns ``stats`` (a struct), ``base_failed``, ``score`` and ``kept``,
-    which replace any of these names.  Documents that fail the base rules are not scored.
+    """``docs`` with the columns ``stats`` (a struct), ``base_failed``, ``score``, ``toxicity`` and
+    ``kept``, which replace any of these names.  Documents that fail the base rules are not scored.
 
     ``docs`` has ``doc_id`` and ``text``; ``labels`` has ``doc_id``, ``quality``
     (1 good, 0 bad) and, if known, ``toxic`` (1 or 0).  Toxic documents are bad
@@ -161,20 +188,31 @@ def judge_quality(docs: DataFrame, labels: DataFrame, buckets: int | None = None
     keeps every document that passes the base rules.  ``buckets`` follows the corpus
     unless it is given.
     """
-    docs = docs.drop("stats", "base_failed", "score", "kept")
-    good = F.when(F.col("toxic") == 1, 0).otherwise(F.col("quality")) if "toxic" in labels.columns else F.col("quality")
+    docs = docs.drop("stats", "base_failed", "score", "toxicity", "kept")
+    if "toxic" not in labels.columns:
+        labels = labels.withColumn("toxic", F.lit(None).cast("int"))
+    good = F.when(F.col("toxic") == 1, 0).otherwise(F.col("quality"))
     sample = (labels.withColumn("good", good).where("doc_id IS NOT NULL AND good IN (0, 1)")
-              .groupBy("doc_id").agg(F.min("good").alias("good"))
+              .groupBy("doc_id").agg(F.min("good").alias("good"), F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
     labelled = checkpointed(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"))
     ratios = fit_log_ratios(docs, labelled.where("good = 1"), buckets or bucket_count(docs))
-    threshold = fit_threshold(with_score(labelled, ratios))
+    marks = toxic_tokens(labelled)
+    scored = checkpointed(with_score(labelled, ratios, marks=marks).select("score", "toxicity", "good", "toxic"))
+    lowest = fit_threshold(scored)
+    if lowest is None:
+        lowest = scored.where("good = 1").agg(F.percentile("score", F.lit(TRUSTED_QUANTILE))).first()[0]
+    mildest = fit_threshold(scored.where("toxic IN (0, 1)").select(
+        (-F.col("toxicity")).alias("score"), (1 - F.col("toxic")).alias("good"))) if marks else None
     stats = F.col("stats")
     failed = ((stats["n_words"] < MIN_WORDS)
               | (100 * stats["n_repeat_words"] > MAX_REPEATED_PERCENT * stats["n_words"]))
     judged = once(text_statistics(docs), base_failed=failed)
-    return (with_score(judged, ratios, F.when(~F.col("base_failed"), F.col("text")))
-            .withColumn("kept", F.coalesce(F.col("score") >= threshold, F.lit(False))))
+    fine = F.col("score") >= (-math.inf if lowest is None else lowest)
+    if mildest is not None:
+        fine &= -F.col("toxicity") >= mildest
+    return (with_score(judged, ratios, F.when(~F.col("base_failed"), F.col("text")), marks)
+            .withColumn("kept", F.coalesce(fine, F.lit(False))))
 
 
 def quality_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from laborstats.llm.lines import drop_common_lines
 from laborstats.llm.mixture import mix_sources
-from laborstats.llm.quality import bucket_count, fit_log_ratios, judge_quality, text_statistics, with_score
+from laborstats.llm.quality import (
+    bucket_count, fit_log_ratios, judge_quality, text_statistics, toxic_tokens, with_score)
 from laborstats.llm.templates import extract_main_text, main_text
 from laborstats.llm.urls import GlobSet, SiteRule, judge_urls
 
@@ -73,6 +74,24 @@ def test_toxic_documents_are_not_trusted(spark, prose):
     assert kept == {i: i % 3 > 0 for i in range(60)}
 
 
+def test_a_few_insults_are_enough(spark, prose):
+    # insults made up for the test: two among 300 words, which a mean over the text would not show
+    texts = [re.sub(r"\b(\w\w)\w+", r"\1", prose(i, 300)) for i in range(80)]
+    docs = [(i, f"{t[:200]} Grobzak! {t[200:500]} grobzak {t[500:]}" if i % 4 == 0 else t) for i, t in enumerate(texts)]
+    labels = spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(60)], "doc_id long, quality int, toxic int")
+    judged = judge_quality(spark.createDataFrame(docs, "doc_id long, text string").withColumn("toxicity", F.lit("x")), labels, buckets=2000)
+    assert {r["doc_id"]: r["kept"] for r in judged.collect()} == {i: i % 4 > 0 for i in range(80)}
+
+
+def test_copies_and_repeated_words_mark_nothing(spark, prose):
+    rows = ([(i, f"{prose(1)} copied {prose(2)}", 1) for i in range(30)] + [(50, "often " * 3 + " often ".join(prose(3).split()), 1)]
+            + [(60 + i, f"{prose(60 + i)} grobzak {prose(160 + i)}", 1) for i in range(20)]
+            + [(100 + i, prose(100 + i), 0) for i in range(50)] + [(None, None, 1), (200, "", 0), (201, "grobzak", None)])
+    schema = "doc_id long, text string, toxic int"
+    assert toxic_tokens(spark.createDataFrame(rows, schema)) == ["grobzak"]
+    assert toxic_tokens(spark.createDataFrame(rows[:40], schema)) == toxic_tokens(spark.createDataFrame([], schema)) == []
+
+
 def test_lines_go_where_they_are_common(spark):
     rows = [(i, "a", f"own {i}\n  Menu \n\nrare") for i in range(6)] + [(9, "b", "Menu\nrest"), (10, None, "Menu"), (11, "a", None)]
     found = drop_common_lines(spark.createDataFrame(rows, "id int, site string, text string"), "site", 0.5, 5).collect()

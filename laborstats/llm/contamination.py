@@ -2,12 +2,15 @@
 
 All word windows of the benchmark's questions and answers go into one
 Aho-Corasick automaton, which reads each text once.  Its letters are whole
-words, so that a text of n words takes n steps.
+words, so that a text of n words takes n steps.  A large benchmark is cut into
+blocks: a task holds the automaton of one block at a time, and searches a stock of
+texts with each before it reads on.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import ahocorasick
 import numpy as np
@@ -16,14 +19,16 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laborstats.llm.common import once, read_table
+from laborstats.llm.common import checkpointed, once, read_table
 
 #: Consecutive words of a window; a shorter item is one window.
 WINDOW = 13
 #: A document is contaminated if at least one in so many of its words is hit.
 WORDS_PER_HIT = 20
-#: Benchmark words in one automaton, at most.  A larger benchmark is searched in several passes.
-BLOCK_WORDS = 200_000
+#: Benchmark words in one automaton, and automata in one pass over the documents, at most.
+BLOCK_WORDS, PASS_BLOCKS = 200_000, 20
+#: Bytes of text that a task keeps while it searches them with one automaton after the other, about.
+STOCK_BYTES = 64 << 20
 
 #: Letters in lower case, digits, and all bytes of other scripts; the rest separates words.
 _NORMAL = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32
@@ -41,8 +46,8 @@ def normal_words(text: bytes | None) -> list[bytes]:
 
 
 def benchmark_blocks(items: DataFrame, window: int = WINDOW,
-                     most: int = BLOCK_WORDS) -> Iterator[list[tuple[str | None, list[bytes]]]]:
-    """The items (``item_id``, ``text``) as words, in blocks of up to ``most`` words.
+                     most: int = BLOCK_WORDS) -> Iterator[list[tuple[str | None, bytes]]]:
+    """The items (``item_id``, ``text``) as words with blanks between, in blocks of up to ``most`` words.
     Longer items are cut so that the pieces share all but one word of a window."""
     block, size = [], 0
     rows = items.select(F.col("item_id").cast("string"), F.col("text").cast("binary"))
@@ -54,7 +59,7 @@ def benchmark_blocks(items: DataFrame, window: int = WINDOW,
                 yield block
                 block, size = [], 0
             if piece:
-                block.append((item, piece))
+                block.append((item, b" ".join(piece)))
                 size += len(piece)
     if block:
         yield block
@@ -63,10 +68,11 @@ def benchmark_blocks(items: DataFrame, window: int = WINDOW,
 class WindowSearch:
     """An automaton over the windows of some items."""
 
-    def __init__(self, items: list[tuple[str | None, list[bytes]]], window: int = WINDOW):
+    def __init__(self, items: list[tuple[str | None, bytes]], window: int = WINDOW):
         self.letters: dict[bytes, str] = {}
         windows: dict[str, list[str | None]] = {}
-        for item, found in items:
+        for item, passage in items:
+            found = passage.split()
             for w in found:
                 code = len(self.letters) + 1
                 self.letters.setdefault(w, chr(code if code < 0xD800 else code + 0x800))
@@ -109,19 +115,46 @@ def _places(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.flatnonzero(turns == 1), np.flatnonzero(turns == -1), chars
 
 
-def _search(block: Broadcast, window: int, text: Column) -> Column:
-    """A column of what one block's automaton finds."""
+def _stocks(batches: Iterator[pa.Array], most: int = STOCK_BYTES) -> Iterator[list[pa.Array]]:
+    """The batches in lists of about ``most`` bytes."""
+    stock, size = [], 0
+    for texts in batches:
+        stock.append(texts)
+        size += texts.nbytes
+        if size >= most:
+            yield stock
+            stock, size = [], 0
+    if stock:
+        yield stock
+
+
+def _search(blocks: Broadcast, window: int, text: Column) -> Column:
+    """A column of what the automata of some blocks find."""
 
     @F.arrow_udf(_FOUND_SQL)
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        items = WindowSearch(block.value, window)
-        for texts in batches:
-            yield pa.array([items.find(t.as_py()) for t in texts], _FOUND)
+        first, *others = blocks.value
+        if not others:
+            items = WindowSearch(first, window)
+            for texts in batches:
+                yield pa.array([items.find(t.as_py()) for t in texts], _FOUND)
+            return
+        for stock in _stocks(batches):
+            found = [[{"n_words": 0, "hits": []} for _ in texts] for texts in stock]
+            for block in blocks.value:
+                items = WindowSearch(block, window)
+                for texts, rows in zip(stock, found):
+                    for t, row in zip(texts, rows):
+                        now = items.find(t.as_py())
+                        row["n_words"] = now["n_words"]
+                        row["hits"] += now["hits"]
+            yield from (pa.array(rows, _FOUND) for rows in found)
 
     return search(text.cast("binary"))
 
 
-def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
+                        block_words: int = BLOCK_WORDS, pass_blocks: int = PASS_BLOCKS) -> DataFrame:
     """``docs`` (with ``text``) and the columns ``n_words``, ``n_hit``, ``items``, ``spans``
     and ``contaminated``, which replace any of these names.
 
@@ -129,17 +162,24 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WIN
     in an item of ``benchmark`` (``item_id``, ``text``).  ``items`` are the ids found, sorted
     as text; ``spans`` are the hits' items and character offsets.  NULL texts
     have no words.  An item without an id is searched for, but not named.
+    A benchmark of more than ``pass_blocks`` blocks of ``block_words`` words takes several
+    passes, and the documents are written down between them.
     """
     docs = docs.drop("n_words", "n_hit", "items", "spans", "contaminated")
     sc = docs.sparkSession.sparkContext
-    blocks = [sc.broadcast(b) for b in benchmark_blocks(benchmark, window)] or [sc.broadcast([])]
-    names = [f"_found{i}" for i in range(len(blocks))]
-    for name, block in zip(names, blocks):
-        docs = docs.withColumn(name, _search(block, window, F.col("text")))
-    found = once(docs, n_words=F.col(names[0])["n_words"], _hits=F.flatten(F.array(*(F.col(n)["hits"] for n in names))))
+    blocks = benchmark_blocks(benchmark, window, block_words)
+    sent = sc.broadcast(list(islice(blocks, pass_blocks)) or [[]])
+    found = docs.withColumn("_found", _search(sent, window, F.col("text")))
+    while more := list(islice(blocks, pass_blocks)):
+        found = checkpointed(found)
+        sent.destroy()
+        sent = sc.broadcast(more)
+        found = (found.withColumn("_more", _search(sent, window, F.col("text")))
+                 .withColumn("_found", F.col("_found").withField("hits", F.concat("_found.hits", "_more.hits"))).drop("_more"))
+    found = once(found, n_words=F.col("_found")["n_words"], _hits=F.col("_found")["hits"]).drop("_found")
     hit_words = F.array_distinct(F.flatten(F.transform("_hits", lambda h: F.sequence(h["first"], h["last"]))))
     return (
-        once(found.drop(*names), n_hit=F.size(hit_words).cast("bigint"),
+        once(found, n_hit=F.size(hit_words).cast("bigint"),
              items=F.array_compact(F.array_sort(F.array_distinct(F.col("_hits")["item"]))),
              spans=F.transform("_hits", lambda h: F.struct(h["item"], h["start"], h["end"])))
         .withColumn("contaminated", (F.col("n_hit") > 0) & (WORDS_PER_HIT * F.col("n_hit") >= F.col("n_words")))

@@ -1,8 +1,8 @@
 """Personal data in texts: exact patterns, and a semi-Markov conditional random field.
 
 The patterns find well-formed addresses and numbers.  The random field scores
-whole spans of words, so it also finds numbers written another way; one
-dynamic program chooses boundaries and kinds together.
+whole spans of words, so it also finds numbers written another way, and secrets
+such as access tokens; one dynamic program chooses boundaries and kinds together.
 """
 
 from __future__ import annotations
@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from laborstats.llm.common import read_table
 
-KINDS = ("email", "ip", "card", "phone")
+#: Kinds that a pattern defines, and all kinds.
+EXACT_KINDS = ("email", "ip", "card", "phone")
+KINDS = (*EXACT_KINDS, "secret")
 OUTSIDE = "-"
 #: Documents whose spans train the model, at most: those of lowest id hash with a digit or an at sign.
 TRAINING_DOCS = 2000
@@ -33,8 +35,11 @@ _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567
 _IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+#: Secrets that the model learns from: a long value with a digit, after a name that says what it is.
+_NAMED_SECRET = re.compile(
+    r"(?:token|key|secret|password|passwd|pwd)[\"']?\s{0,3}[:=]\s{0,3}[\"']?((?=[A-Za-z_+/-]{0,40}[0-9])[A-Za-z0-9_+/=-]{12,})", re.I)
 _CLUE = re.compile(r"[0-9@]\S*")
-_CUES = frozenset("tel phone call fax mobile cell ip host card visa mastercard mail email contact".split())
+_CUES = frozenset("tel phone call fax mobile cell ip host card visa mastercard mail email contact token key secret password passwd pwd".split())
 
 
 def luhn(digits: str) -> bool:
@@ -91,7 +96,7 @@ def clue_runs(text: str) -> Iterator[list[tuple[int, int]]]:
 def _trim(text: str, start: int, end: int) -> tuple[int, int]:
     while start < end and text[start] in "\"'<>[{,;:":
         start += 1
-    while end > start and text[end - 1] in "\"'<>[]{},;:.!?":
+    while end > start and text[end - 1] in "\"'<>[]{},;:.!?#$%&*":
         end -= 1
     return start, end
 
@@ -102,11 +107,13 @@ def features(text: str, start: int, end: int, words: int) -> tuple[str, ...]:
     digits = _digits(span)
     shape = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]+", lambda m: "9" * min(len(m[0]), 5), span))
     before = text[max(0, start - 24):start].split()
-    cue = before[-1].strip(":.,(").lower() if before else ""
+    cue = next((w for w in reversed(before) if w not in ("=", ":", '"', "'")), "").strip(":=.,(\"'").lower()
     letters = sum(c.isalpha() for c in span)
+    mixed = len(re.findall(r"[0-9](?=[^\W\d_])", span))
     return (
         f"shape {shape}", f"digits {min(len(digits), 20)}", f"words {words}", f"letters {min(letters, 3)}",
         f"marks {''.join(sorted(set(span) & set('@+().-:/')))}",
+        f"mixed {min(mixed, 4)} {min(len(span) // 8, 4)}",
         f"card {12 < len(digits) < 20 and letters == 0 and luhn(digits)}", f"cue {cue if cue in _CUES else ''}")
 
 
@@ -206,11 +213,13 @@ def _other_ways(kind: str, span: str) -> Iterator[str]:
 
 
 def train(texts: list[str]) -> SpanModel:
-    """A model of the pattern spans in ``texts``, of other ways to write them, and of all
-    other words with digits, which are outside."""
+    """A model of the pattern spans in ``texts``, of other ways to write them, of secrets that
+    are named as such, and of all other words with digits, which are outside."""
     examples = []
     for text in texts:
         known = pattern_spans(text)
+        known += [("secret", *m.span(1)) for m in _NAMED_SECRET.finditer(text)
+                  if not any(a < m.end(1) and m.start(1) < b for _, a, b in known)]
         for run in clue_runs(text):
             first, last = run[0][0], run[-1][1]
             inside = [(k, a, b) for k, a, b in known if first <= a and b <= last]
@@ -256,8 +265,8 @@ def find_personal_data(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> D
     """
     chosen = (docs.where(F.col("doc_id").isNotNull() & F.col("text").rlike("[0-9@]")).select("doc_id").distinct()
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_docs))
-    # the words with a digit or an at sign, and the word before them
-    clues = r"(?:\S{1,40}\s)?[^\s0-9@]{0,40}[0-9@]\S{0,60}(?:\s\S{0,40}[0-9]\S{0,40}){0,5}"
+    # the words with a digit or an at sign, and the two words before them
+    clues = r"(?:\S{1,40}\s){0,2}[^\s0-9@]{0,40}[0-9@]\S{0,60}(?:\s\S{0,40}[0-9]\S{0,40}){0,5}"
     near = F.array_join(F.regexp_extract_all("text", F.lit(clues), F.lit(0)), "\n")
     texts = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", F.left(near, F.lit(TRAINING_CHARS)).alias("t"))
     model = docs.sparkSession.sparkContext.broadcast(
@@ -286,5 +295,5 @@ def personal_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
     def count(kind: str):
         return F.size(F.filter(exact, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
 
-    return found.select("doc_id", *map(count, KINDS), F.sha2(listed(exact), 256).alias("base_sha256"),
+    return found.select("doc_id", *map(count, EXACT_KINDS), F.sha2(listed(exact), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))

@@ -132,6 +132,43 @@ def test_benchmark_passages_are_found_where_they_stand(spark, prose, odd_texts):
     assert rows[4]["items"] == ["c"] and all(rows[10 + i]["n_hit"] == 0 for i in range(len(odd_texts)))
 
 
+def test_a_benchmark_in_blocks_and_passes_finds_what_a_plain_search_does(spark, prose, odd_texts):
+    items = [(f"i{i % 35}", prose(i, 8 + 3 * i)) for i in range(40)] + [("none", None), (None, prose(900, 20))]
+    texts = [*odd_texts, *(f"{prose(500 + i, 30)} {' '.join(prose(i, 8 + 3 * i).split()[i // 2:i + 14])} {prose(i + 1, 9)}" for i in range(39))]
+
+    def plain(text):
+        words, hit, found = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")), set(), set()
+        for item, passage in items:
+            own = (passage or "").split()
+            size = min(13, len(own))
+            windows = {tuple(own[a:a + size]) for a in range(len(own) - size + 1)} if own else set()
+            for at in range(len(words) - size + 1):
+                if tuple(words[at:at + size]) in windows:
+                    hit.update(range(at, at + size))
+                    found.add(item)
+        return len(words), len(hit), sorted(found - {None}), len(hit) > 0 and 20 * len(hit) >= len(words)
+
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").repartition(3)
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    expected = {i: plain(t) for i, t in enumerate(texts)}
+    assert sum(e[3] for e in expected.values()) > 20
+    for sizes in ((10_000, 5), (300, 50), (300, 2)):
+        rows = find_benchmark_text(docs, benchmark, 13, *sizes).collect()
+        assert {r["doc_id"]: (r["n_words"], r["n_hit"], r["items"], r["contaminated"]) for r in rows} == expected
+
+
+def test_secrets_are_found_by_the_model(spark):
+    # tokens made up for the test
+    value, *tokens = (f"{(i * 7919 + 7919) ** 11:x}" for i in range(61))
+    texts = [f'some words token = "{tokens[i]}" and {i} more, call +1 (212) 555-{1000 + i}' for i in range(60)]
+    texts += [f"my secret: {value}### ends", f"password={value[:20]}", "pages 12 and 345 of 1999"]
+    found = {r["doc_id"]: [(s["kind"], s["exact"], r["text"][s["start"]:s["end"]]) for s in r["spans"]]
+             for r in find_personal_data(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()}
+    assert all(found[i] == [("phone", True, f"+1 (212) 555-{1000 + i}"), ("secret", False, tokens[i])] for i in range(60))
+    assert found[60] == [("secret", False, value)] and found[62] == []
+    assert [k for k, *_ in found[61]] == ["secret"]
+
+
 def test_personal_data(spark, odd_texts):
     # addresses and numbers made up for the test
     texts = [f"write to a{i}.b@mail{i}.example.com or call +1 (212) 555-{1000 + i} from 10.0.0.{i % 300} page {i}" for i in range(60)]

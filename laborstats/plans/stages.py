@@ -39,6 +39,7 @@ from laborstats.sources.files import (
     bind_headers,
     file_headers,
     is_observation_header,
+    keep_where,
     parse_bound,
 )
 
@@ -52,7 +53,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def data_lines(lines: DataFrame) -> DataFrame:
     """Every line of every file after its header, repeated headers excluded."""
     headers = file_headers(lines).select("file_name", "header_line")
-    joined = lines.join(headers, "file_name")
+    joined = lines.join(F.broadcast(headers), "file_name")
     return joined.where((F.col("line_no") != 1) & (F.col("line") != F.col("header_line"))).select(
         "file_name", "line_no", "line")
 
@@ -142,7 +143,7 @@ def cast_to_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def enforce_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected lines per file and reason."""
     parsed = parse_bound(_bound(spark, data_dir), ALL_SERIES_TABLE, "aligned")
-    return parsed.where(F.col("reason").isNotNull()).groupBy("file_name", "reason").agg(
+    return keep_where(parsed, F.col("reason").isNotNull(), ["file_name", "reason"]).groupBy("file_name", "reason").agg(
         F.count(F.lit(1)).alias("lines"))
 
 

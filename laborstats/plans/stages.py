@@ -22,6 +22,7 @@ from laborstats.functions.cleaning import (
     split_fields,
     strip_edges,
     tidy_field,
+    tidy_split_field,
     unquote_field,
 )
 from laborstats.functions.periods import ANNUAL_PERIOD, month_label, month_name, month_of_period
@@ -79,11 +80,11 @@ def _tokens(spark, data_dir, dialect):
         split_fields(F.col("line"), dialect).alias("fields"))
 
 
-def _bound_fields(spark, data_dir, step):
-    """The five table columns bound by header position, after ``step``."""
+def _bound_fields(spark, data_dir):
+    """The five table columns bound by header position, trimmed and collapsed."""
     toks = _tokens(spark, data_dir, "aligned")
     return toks.select("file_name", "line_no", *[
-        F.when(F.col(f"_pos_{c}") > 0, step(F.get(F.col("fields"), F.col(f"_pos_{c}") - 1))).alias(c)
+        F.when(F.col(f"_pos_{c}") > 0, tidy_split_field(F.get(F.col("fields"), F.col(f"_pos_{c}") - 1), "aligned")).alias(c)
         for c in COLUMNS])
 
 
@@ -119,17 +120,17 @@ def collapse_whitespace_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pad_short_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fields bound to columns by header position; missing trailing fields are NULL."""
-    return _bound_fields(spark, data_dir, tidy_field)
+    return _bound_fields(spark, data_dir)
 
 
 def empty_to_null_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bound fields with empty unquoted text turned into NULL (quotes still removed)."""
-    return _bound_fields(spark, data_dir, lambda c: unquote_field(tidy_field(c)))
+    return _bound_fields(spark, data_dir).select("file_name", "line_no", *[unquote_field(F.col(c)).alias(c) for c in COLUMNS])
 
 
 def unquote_fields_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines holding a quoted field, with the fields after unquoting."""
-    bound = _bound_fields(spark, data_dir, tidy_field)
+    bound = _bound_fields(spark, data_dir)
     quoted = [F.coalesce(F.col(c).rlike(WHOLLY_QUOTED), F.lit(False)) for c in COLUMNS]
     return bound.where(reduce(Column.__or__, quoted)).select(
         "file_name", "line_no", *[unquote_field(F.col(c)).alias(c) for c in COLUMNS])

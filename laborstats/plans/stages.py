@@ -130,10 +130,9 @@ def empty_to_null_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unquote_fields_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines holding a quoted field, with the fields after unquoting."""
-    bound = _bound_fields(spark, data_dir)
-    quoted = [F.coalesce(F.col(c).rlike(WHOLLY_QUOTED), F.lit(False)) for c in COLUMNS]
-    return bound.where(reduce(Column.__or__, quoted)).select(
-        "file_name", "line_no", *[unquote_field(F.col(c)).alias(c) for c in COLUMNS])
+    quoted = [F.coalesce(F.col(c).startswith('"') & F.col(c).rlike(WHOLLY_QUOTED), F.lit(False)) for c in COLUMNS]
+    rows = keep_where(_bound_fields(spark, data_dir), reduce(Column.__or__, quoted), ["file_name", "line_no", *COLUMNS])
+    return rows.select("file_name", "line_no", *[unquote_field(F.col(c)).alias(c) for c in COLUMNS])
 
 
 def cast_to_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:

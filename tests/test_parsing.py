@@ -160,3 +160,10 @@ def test_render_then_parse_returns_the_table(spark, small_dir, dialect):
     assert rejected_lines(parsed).count() == 0
     back = accepted_rows(parsed).drop("file_name", "line_no")
     assert_same_bag(back, [tuple(r) for r in obs.collect()])
+
+
+def test_long_expressions_of_the_parser_are_compiled(spark):
+    """Java compiles no method beyond 8000 bytes, so Spark must not generate longer ones."""
+    spark.conf.unset("spark.sql.codegen.hugeMethodLimit")
+    parse_lines(lines_df(spark, {"obs.txt": [HEADER, "K1\t2001\tM01\t7\tP"]}), dialect="tab")
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000

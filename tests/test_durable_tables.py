@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import subprocess
 import sys
@@ -11,11 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from laborstats.plans import views
-from laborstats.schemas import OBSERVATIONS, SECTORS
+from laborstats.schemas import FILE_LINES, OBSERVATIONS, SECTORS
 from laborstats.session import new_work_dir
 from laborstats.sources.files import landing_name, read_text_files
 from laborstats.sources.tables import Warehouse
-from laborstats.streaming import live
+from laborstats.streaming import ingest, live
 
 HEADER = "series_id\tyear\tperiod\tvalue\tfootnote_codes"
 WOMEN = "CES9000000010"
@@ -76,6 +77,39 @@ def test_a_view_is_read_while_text_files_stream_in(spark, tmp_path):
     assert sorted(tuple(r) for r in reads.collect()) == [*seen, (3, "_a third.txt", 2, 202602, 11)]
 
 
+def test_files_of_one_batch_are_committed_and_read_one_by_one(spark, tmp_path):
+    tables = Warehouse(spark, new_work_dir(spark, "batch"))
+    for name, schema in (("ces_observations", OBSERVATIONS), ("gov_observations", OBSERVATIONS), ("supersectors", SECTORS)):
+        tables.create(name, schema)
+    for at, (name, lines) in enumerate({"07": [f"{WOMEN}\t2026\tM01\t5\t", "broken"], "7": [], "b.txt": [f"{WOMEN}\t2026\tM02\t6\t"]}.items()):
+        (tmp_path / name).write_text("\n".join([HEADER, *lines]) + "\n")
+        os.utime(tmp_path / name, (1_000_000 + at, 1_000_000 + at))
+    reads = live.live_view_reads(spark, str(tmp_path), tables, new_work_dir(spark, "progress"), bytes_per_batch=10**9)
+    assert sorted(tuple(r) for r in reads.collect()) == [
+        (1, "07", 1, 202601, 5), (2, "7", 1, 202601, 5), (3, "b.txt", 2, 202602, 11)]
+    assert tables.read("quarantine", with_load=True).select("file_name", "line", "load").collect() == [("07", "broken", "stream-00000000")]
+
+
+def test_a_replayed_batch_goes_on_after_the_last_file_that_was_read(spark):
+    tables = Warehouse(spark, new_work_dir(spark, "replay"))
+    tables.create("ces_observations", OBSERVATIONS)
+    lines = [(f"{m}.txt", no, line, dt.datetime(2026, 7, m)) for m in (1, 2, 3)
+             for no, line in enumerate([HEADER, f"{WOMEN}\t2026\tM0{m}\t{m}\t"], 1)]
+    seen, stops = {}, ["2.txt"]
+
+    def read(name, load_id):
+        if name in stops:
+            raise RuntimeError("made up for the test")
+        seen[load_id] = (name, tables.read("ces_observations").count())
+
+    handle = ingest.file_by_file_appender(tables, read, seen.__contains__)
+    with pytest.raises(RuntimeError, match="made up"):
+        handle(spark.createDataFrame(lines, FILE_LINES), 0)
+    stops.clear()
+    handle(spark.createDataFrame(lines, FILE_LINES), 0)
+    assert list(seen.values()) == [("1.txt", 1), ("2.txt", 2), ("3.txt", 3)]
+
+
 def test_counting_a_view_fails_where_reading_it_fails(spark, tmp_path):
     tables = Warehouse(spark, new_work_dir(spark, "strict"))
     tables.create("gov_observations", OBSERVATIONS)
